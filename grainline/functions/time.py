@@ -43,11 +43,31 @@ def reporting_year(ts: Column) -> Column:
     return F.year(ts)
 
 
-def hours_between(later: Column, earlier: Column) -> Column:
-    """Hours from ``earlier`` to ``later`` as a double, exact to the microsecond.
+_EPOCH_DATE = "1970-01-01"
+_MICROS_PER_DAY = 86_400_000_000
+
 
-    Both sides are timestamps without zone, so the difference does not depend
-    on the session zone.
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01T00:00:00 to a timestamp without zone.
+
+    Built from the calendar fields, so the result never depends on the
+    session time zone (no daylight-saving shifts).
     """
-    micros = F.timestamp_diff("MICROSECOND", earlier, later)
+    days = F.datediff(F.to_date(ts), F.lit(_EPOCH_DATE).cast("date")).cast("bigint")
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60
+    micros_in_minute = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    return days * _MICROS_PER_DAY + seconds.cast("bigint") * 1_000_000 + micros_in_minute
+
+
+def from_epoch_micros(us: Column) -> Column:
+    """Timestamp without zone from microseconds since 1970-01-01T00:00:00."""
+    days = F.floor(us / _MICROS_PER_DAY).cast("int")
+    rest = us - days.cast("bigint") * _MICROS_PER_DAY
+    midnight = F.date_add(F.lit(_EPOCH_DATE).cast("date"), days).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", rest, midnight)
+
+
+def hours_between(later: Column, earlier: Column) -> Column:
+    """Wall-clock hours from ``earlier`` to ``later`` as a double, exact to the microsecond."""
+    micros = epoch_micros(later) - epoch_micros(earlier)
     return micros.cast("double") / F.lit(3_600_000_000.0)

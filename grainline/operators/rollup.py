@@ -45,11 +45,23 @@ def unit_rollup(
     grouped = rows.groupBy(*keys, F.col("unit_name").alias("_src_unit")).agg(
         *[F.sum(src).alias(out) for out, src in measures.items()]
     )
-    is_pound = U.pound_flag(F.col("_src_unit"))
-    return grouped.select(
-        *grouped.columns[: len(keys)],
-        U.converted_label(F.col("_src_unit"), is_pound, label).alias("unit_name"),
-        *[U.to_metric_tons(F.col(out), is_pound, factor).alias(out) for out in measures],
+    return convert_sums(grouped, grouped.columns[: len(keys)], "_src_unit", list(measures), label, factor)
+
+
+def convert_sums(
+    sums: DataFrame,
+    keys: list[str],
+    unit_column: str,
+    measures: list[str],
+    label: str,
+    factor: float = U.LB_TO_MT,
+) -> DataFrame:
+    """Convert already summed measures of pound units and relabel them."""
+    is_pound = U.pound_flag(F.col(unit_column))
+    return sums.select(
+        *keys,
+        U.converted_label(F.col(unit_column), is_pound, label).alias("unit_name"),
+        *[U.to_metric_tons(F.col(m), is_pound, factor).alias(m) for m in measures],
     )
 
 

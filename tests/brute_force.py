@@ -176,3 +176,26 @@ def next_ledger(folder):
         ok = cur is not None and oc.get(k, ("",))[0] not in ("quarantined", "missing")
         out.append((*k, cur if ok else prev))
     return out
+
+
+def payload_upsert_store(folder):
+    """Store rows after applying each slice's newest valid (ok or empty) payload."""
+    newest = {}
+    for c, m, f, b in payloads(folder):
+        status, _ = classify(b)
+        if status in ("ok", "empty") and ((c, m) not in newest or f > newest[(c, m)][0]):
+            newest[(c, m)] = (f, b, status)
+    rows = []
+    for r in duck(folder).execute(
+        "select commodity_code, country_code, weekly_exports, accumulated_exports, outstanding_sales,"
+        " gross_new_sales, current_my_net_sales, current_my_total_commitment,"
+        " next_my_outstanding_sales, next_my_net_sales, week_ending_date, unit_id,"
+        " data_release_date, market_year from export_weeks"
+    ).fetchall():
+        if (r[0], r[13]) not in newest:
+            rows.append(tuple(r))
+    for k, (f, b, status) in newest.items():
+        if status == "ok":
+            for row, my, _ in records(b, k[1]):
+                rows.append((*row, f, my))
+    return rows
