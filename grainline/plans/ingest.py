@@ -36,6 +36,7 @@ from grainline.session import run_token, workspace
 from grainline.sinks import store as S
 from grainline.sinks import versioned
 from grainline.sinks.files import write_json_lines
+from grainline.functions.json import flatten
 from grainline.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -307,3 +308,34 @@ def batched_backfill(spark: SparkSession, folder: str, batch_size: int = 50) ->
     return run_batched_backfill(
         spark, state, tables["release_dates"], tables["slice_payloads"], batch_size
     )
+
+
+def flatten_payload_records(spark: SparkSession, payloads: DataFrame, landing: str) -> DataFrame:
+    """Every JSON object of the payloads, one column per leaf field named by its dotted path.
+
+    Objects are landed as JSON Lines under ``landing`` together with their
+    payload key, and read back with a schema inferred over all of them, so
+    undeclared and nested keys surface as columns (``a.b`` for ``{"a": {"b": ...}}``).
+    Bodies that are not JSON arrays, and elements that are not objects, yield nothing.
+    """
+    objects = payloads.select(
+        *P.PAYLOAD_KEY, F.explode(F.from_json("body", "array<string>")).alias("record")
+    ).where(F.json_object_keys(F.col("record")).isNotNull())
+    key = F.to_json(F.struct(*P.PAYLOAD_KEY), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    lines = objects.select(
+        F.concat(F.lit('{"slice":'), key, F.lit(',"record":'), F.col("record"), F.lit("}")).alias("value")
+    )
+    lines.write.mode("errorifexists").text(landing)
+    landed = spark.read.json(landing)
+    keyed = landed.select(
+        F.col("slice.commodity_code").cast("bigint").alias("commodity_code"),
+        F.col("slice.market_year").cast("int").alias("market_year"),
+        F.to_timestamp_ntz(F.col("slice.fetched_at"), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).alias("fetched_at"),
+        "record",
+    )
+    return flatten(keyed, "record", keep=P.PAYLOAD_KEY)
+
+
+def json_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    payloads = Tables(spark, folder)["slice_payloads"]
+    return flatten_payload_records(spark, payloads, f"{workspace(spark, 'json_flatten')}/records")
