@@ -125,9 +125,10 @@ def records_of(classified: DataFrame, release: Column | None = None) -> DataFram
     Numbers load as BIGINT truncated toward zero (``100.0`` is 100, ``1.9`` is
     1); ``weekEndingDate`` becomes a timestamp without zone; the market year
     is the payload's slice key. ``release``, when given, fills
-    ``data_release_date``.
+    ``data_release_date``. Without a ``status`` column, every payload is
+    taken to be already validated as ``ok``.
     """
-    ok = classified.where(F.col("status") == "ok")
+    ok = classified.where(F.col("status") == "ok") if "status" in classified.columns else classified
     if release is not None:
         ok = ok.withColumn("_release", release)
     exploded = ok.select(

@@ -128,10 +128,20 @@ def write_ledger(spark: SparkSession, state: RefreshState, ledger: DataFrame) ->
 
 
 def seed_state(
-    spark: SparkSession, state: RefreshState, store_records: DataFrame, ledger: DataFrame | None
+    spark: SparkSession,
+    state: RefreshState,
+    store_records: DataFrame | list[str],
+    ledger: DataFrame | None,
 ) -> None:
-    """Start a deployment from an existing flat record table and ledger."""
-    S.adopt(spark, state.store, store_records, run_token())
+    """Start a deployment from an existing record table and ledger.
+
+    ``store_records`` is either a DataFrame, copied into slice partitions, or
+    a list of flat Parquet paths, adopted in place without a copy.
+    """
+    if isinstance(store_records, list):
+        S.adopt_in_place(spark, state.store, store_records)
+    else:
+        S.adopt(spark, state.store, store_records, run_token())
     if ledger is not None:
         write_ledger(spark, state, R.ledger_slices(ledger))
 
@@ -180,7 +190,11 @@ def run_incremental_refresh(
     outcomes = _save(spark, plan_outcomes(work, validation), f"{run}/outcomes")
 
     releases = bounded_broadcast(work.select(*SLICE_KEY, F.col("release_time_stamp").alias("_rel")))
-    new_records = P.records_of(classified.join(releases, SLICE_KEY, "inner"), F.col("_rel"))
+    valid = bounded_broadcast(validation.where(F.col("status") == "ok").select(*P.PAYLOAD_KEY))
+    new_records = P.records_of(
+        landed.join(valid, P.PAYLOAD_KEY, "left_semi").join(releases, SLICE_KEY, "inner"),
+        F.col("_rel"),
+    )
     touched = outcomes.where(F.col("outcome").isin(*TOUCHING_OUTCOMES))
     S.replace_slices(spark, state.store, touched, new_records, token)
 
@@ -229,7 +243,7 @@ def _deployment(spark: SparkSession, folder: str, job: str) -> tuple[RefreshStat
     """A fresh deployment seeded from the folder's record table and ledger."""
     tables = Tables(spark, folder)
     state = RefreshState(workspace(spark, job))
-    seed_state(spark, state, tables["export_weeks"], tables["release_ledger"])
+    seed_state(spark, state, [tables.path("export_weeks")], tables["release_ledger"])
     return state, tables
 
 

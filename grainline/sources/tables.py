@@ -27,6 +27,9 @@ class Tables:
         self.folder = folder.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)
