@@ -127,7 +127,7 @@ def categorize(enriched: DataFrame, categories: DataFrame) -> DataFrame:
     return out.drop("_s_code")
 
 
-def test_run_limit(enriched: DataFrame, is_test_run: bool = True, rows: int = 100) -> DataFrame:
+def limit_for_test_run(enriched: DataFrame, is_test_run: bool = True, rows: int = 100) -> DataFrame:
     """A cheap development slice of the staging view.
 
     When ``is_test_run`` is on, the first ``rows`` rows in ascending order of

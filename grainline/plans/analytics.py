@@ -474,11 +474,18 @@ with r as (
     where commodity_code is not null and country_code is not null
       and week_ending_date is not null and data_release_date is not null
     group by all
+), k as (
+    select commodity_code, country_code, week_ending_date, count(*) as versions,
+        min(data_release_date) as first_release, max(data_release_date) as latest_release
+    from r group by all having count(*) >= 2
 )
-select commodity_code, country_code, week_ending_date, count(*) as versions,
-    min(data_release_date) as first_release, max(data_release_date) as latest_release,
-    arg_max(w, data_release_date) - arg_min(w, data_release_date) as weekly_exports_change
-from r group by all having count(*) >= 2
+select k.commodity_code, k.country_code, k.week_ending_date, k.versions,
+    k.first_release, k.latest_release, l.w - f.w as weekly_exports_change
+from k
+join r l on l.commodity_code = k.commodity_code and l.country_code = k.country_code
+    and l.week_ending_date = k.week_ending_date and l.data_release_date = k.latest_release
+join r f on f.commodity_code = k.commodity_code and f.country_code = k.country_code
+    and f.week_ending_date = k.week_ending_date and f.data_release_date = k.first_release
 """
 
 DESTINATION_CONCENTRATION_SQL = """

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from grainline.functions import units as U
 from grainline.functions.time import reporting_year
 from grainline.operators.enrich import categorize, enrich_exports
-from grainline.operators.enrich import test_run_limit as limit_for_test_run
+from grainline.operators.enrich import limit_for_test_run
 from grainline.operators.rollup import non_totals, tons_rows, unit_rollup, weight_units
 from grainline.session import workspace
 from grainline.sinks.files import write_clustered
