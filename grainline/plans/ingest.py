@@ -23,6 +23,7 @@ and started again ends in the same store and ledger.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -208,11 +209,17 @@ def refresh_lookups_into(spark: SparkSession, state: RefreshState, tables: Table
     An undeclared column fails with its name; a declared column that is
     absent is added as null. Returns one summary row per lookup.
     """
+    typed = {name: conform(tables[name], SCHEMAS[name], name) for name in LOOKUPS}
+    with ThreadPoolExecutor(max_workers=len(LOOKUPS)) as pool:
+        paths = dict(
+            zip(
+                LOOKUPS,
+                pool.map(lambda n: versioned.save_new_version(spark, typed[n], state.lookup(n)), LOOKUPS),
+            )
+        )
     summaries = []
     for name in LOOKUPS:
-        typed = conform(tables[name], SCHEMAS[name], name)
-        path = versioned.save_new_version(spark, typed, state.lookup(name))
-        snap = spark.read.schema(SCHEMAS[name]).parquet(path)
+        snap = spark.read.schema(SCHEMAS[name]).parquet(paths[name])
         key = SCHEMAS[name].fields[0].name
         summaries.append(
             snap.agg(

@@ -9,12 +9,14 @@ any step and started again ends with the same stored tables and ledger:
 4. rebuild the fact table from the refreshed store and the snapshots, and
    store it clustered by destination and category;
 5. rebuild the weekly and yearly rollups from the stored fact (read once
-   from disk rather than recomputed three times) and store them clustered.
+   from disk rather than recomputed three times) and store them clustered,
+   as three concurrent Spark jobs.
 """
 
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,8 +67,11 @@ def run_full_refresh(spark: SparkSession, state: RefreshState, tables: Tables) -
         store, lookups["commodities"], lookups["countries"], lookups["regions"], lookups["units"]
     )
     fact = _publish(spark, state, "export_fact", categorize(enriched, tables["commodity_categories"]))
-    for name, plan in ROLLUPS.items():
-        _publish(spark, state, name, plan(fact))
+    # The rollups are independent: submit them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(ROLLUPS)) as pool:
+        futures = [pool.submit(_publish, spark, state, name, plan(fact)) for name, plan in ROLLUPS.items()]
+        for f in futures:
+            f.result()
     return fact
 
 
