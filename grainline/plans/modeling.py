@@ -17,6 +17,7 @@ from grainline.operators import releases as R
 from grainline.operators.joins import bounded_broadcast
 from grainline.plans.analytics import latest_per_key
 from grainline.schemas import RECORD_KEY, SLICE_KEY
+from grainline.session import workspace
 from grainline.sources.tables import Tables
 
 SERIES = ["commodity_code", "country_code"]
@@ -122,9 +123,17 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFram
 
 
 def destination_profile_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
-    """Destinations grouped by the seasonal shape of their exports over the market year."""
+    """Destinations grouped by the seasonal shape of their exports over the market year.
+
+    The profiles (one small row per destination) are written once under the
+    shared checkpoint root before fitting: k-means passes over its input
+    several times, and must not recompute the aggregation over the store on
+    each pass.
+    """
     t = Tables(spark, folder)
-    clusters = cluster_profiles(seasonal_profiles(t["export_weeks"], t["release_dates"]), k)
+    path = f"{workspace(spark, 'destination_profile_clusters')}/profiles"
+    seasonal_profiles(t["export_weeks"], t["release_dates"]).write.mode("errorifexists").parquet(path)
+    clusters = cluster_profiles(spark.read.parquet(path), k)
     names = bounded_broadcast(t["countries"].select("country_code", "country_description"))
     return clusters.join(names, "country_code", "left").select(
         "country_code",
