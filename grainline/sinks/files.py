@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from grainline.functions.time import SOURCE_TIMESTAMP_FORMAT
 
 
+ROW_TIEBREAK = "_row_tiebreak"
+
+
 def clustered(df: DataFrame, cluster_by: list[str], tiebreak: list[str] | None = None) -> DataFrame:
     """Range-partition and sort rows so each output file holds a disjoint key range.
 
     ``tiebreak`` columns extend the range key, so one very large cluster value
     (a destination holding a third of all rows) is split over several tasks
-    and files instead of landing in a single one. No partition count is
-    fixed: adaptive execution sizes the range exchange from the data.
+    and files instead of landing in a single one. A per-row id closes the
+    key, so even a hot group of identical rows is split. No partition count
+    is fixed: adaptive execution sizes the range exchange from the data.
     """
     order = [*cluster_by, *(tiebreak or [])]
-    return df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
+    with_id = df.withColumn(ROW_TIEBREAK, F.monotonically_increasing_id())
+    ranged = with_id.repartitionByRange(*[F.col(c) for c in order], F.col(ROW_TIEBREAK))
+    return ranged.sortWithinPartitions(*order).drop(ROW_TIEBREAK)
 
 
 def write_clustered(
