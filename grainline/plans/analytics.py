@@ -424,14 +424,14 @@ from (
 ) where rn = 1
 """
 
-MIXED_DISTINCT_ROW = """(commodity_code, country_code, weekly_exports, accumulated_exports,
+FULL_ROW_SQL = """(commodity_code, country_code, weekly_exports, accumulated_exports,
         outstanding_sales, gross_new_sales, current_my_net_sales, current_my_total_commitment,
         next_my_outstanding_sales, next_my_net_sales, week_ending_date, unit_id,
         data_release_date, market_year)"""
 
 SLICE_CATALOG_SQL = f"""
 select commodity_code, market_year, count(*) as rows,
-    count(distinct {MIXED_DISTINCT_ROW}) as distinct_rows,
+    count(distinct {FULL_ROW_SQL}) as distinct_rows,
     count(distinct country_code) as countries,
     min(week_ending_date) as first_week, max(week_ending_date) as last_week,
     max(data_release_date) as latest_release

@@ -102,7 +102,7 @@ def refreshed_store_of(store: DataFrame, outcomes: DataFrame, new_records: DataF
     touched = bounded_broadcast(
         outcomes.where(F.col("outcome").isin(*TOUCHING_OUTCOMES)).select(*SLICE_KEY)
     )
-    kept = store.join(touched, SLICE_KEY, "left_anti")
+    kept = store.join(touched, SLICE_KEY, "left_anti").select(*store.columns)
     return kept.unionByName(new_records.select(*store.columns))
 
 

@@ -95,3 +95,21 @@ def test_first_run_without_ledger_fetches_every_released_slice(spark):
     out = ingest.run_incremental_refresh(spark, state, tables["release_dates"], tables["slice_payloads"])
     released = {k for k, v in B.diff(folder).items() if v[0] is not None and v[2]}
     assert {(r[0], r[1]) for r in spark_rows(out)} == released
+
+
+def test_pure_plans_equal_the_stored_results(spark):
+    """The DataFrame plans of store and ledger agree with what a run commits."""
+    folder = data_folder("odd")
+    tables = ingest.Tables(spark, folder)
+    state = ingest.RefreshState(ingest.workspace(spark, "test-pure-plans"))
+    ingest.seed_state(spark, state, [tables.path("export_weeks")], tables["release_ledger"])
+    outcomes = ingest.run_incremental_refresh(spark, state, tables["release_dates"], tables["slice_payloads"])
+    diff = ingest.R.release_diff(ingest.R.typed_manifest(tables["release_dates"]), tables["release_ledger"])
+    work = ingest.R.changed_releases(diff).select("commodity_code", "market_year", "release_time_stamp")
+    chosen = ingest.P.latest_payloads(tables["slice_payloads"]).join(work, ["commodity_code", "market_year"])
+    records = ingest.P.records_of(ingest.P.classify(chosen), ingest.F.col("release_time_stamp"))
+    planned = ingest.refreshed_store_of(tables["export_weeks"], outcomes, records)
+    assert_same_bag(spark_rows(planned), spark_rows(ingest.S.read_store(spark, state.store)), "store")
+    assert_same_bag(
+        spark_rows(ingest.next_ledger_of(diff, outcomes)), spark_rows(ingest.read_ledger(spark, state)), "ledger"
+    )
