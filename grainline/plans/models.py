@@ -133,6 +133,21 @@ def category_market_year_of(fact_with_market_year: DataFrame) -> DataFrame:
     return unit_rollup(rows, ["category", "market_year"], YEARLY_SALES, U.YEARLY_TONS_LABEL)
 
 
+def commodity_market_year_of(fact_with_market_year: DataFrame) -> DataFrame:
+    """Market-year totals per commodity and weight unit, pounds converted after summing."""
+    rows = weight_units(non_totals(fact_with_market_year))
+    return unit_rollup(
+        rows, ["commodity_code", "commodity_name", "market_year"], YEARLY_SALES, U.YEARLY_TONS_LABEL
+    )
+
+
+def region_week_of(fact: DataFrame) -> DataFrame:
+    """Weekly totals per destination region and source unit; all units, no category totals."""
+    return unit_rollup(
+        non_totals(fact), ["region_name", "week_ending_date"], SALES, U.WEEKLY_TONS_LABEL
+    )
+
+
 def category_year_sales_of(fact: DataFrame) -> DataFrame:
     rows = weight_units(non_totals(fact))
     return unit_rollup(
@@ -237,6 +252,16 @@ def category_market_year(spark: SparkSession, folder: str) -> DataFrame:
     return category_market_year_of(fact_of(Tables(spark, folder), extra=["market_year"]))
 
 
+def commodity_market_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Market-year totals per commodity: the season view of each commodity's shipments."""
+    return commodity_market_year_of(fact_of(Tables(spark, folder), extra=["market_year"]))
+
+
+def region_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly totals per destination region, for regional shipment charts."""
+    return region_week_of(fact_of(Tables(spark, folder)))
+
+
 def category_year_sales(spark: SparkSession, folder: str) -> DataFrame:
     return category_year_sales_of(fact_of(Tables(spark, folder)))
 
@@ -366,6 +391,12 @@ CATEGORY_MARKET_YEAR_SQL = _rollup_sql(
     "category, market_year", YEARLY_SALES, "metric tons", True, extra=", e.market_year"
 )
 
+COMMODITY_MARKET_YEAR_SQL = _rollup_sql(
+    "commodity_code, commodity_name, market_year", YEARLY_SALES, "metric tons", True,
+    extra=", e.market_year",
+)
+REGION_WEEK_SQL = _rollup_sql("region_name, week_ending_date", SALES, "Metric Tons", False)
+
 FACT_IN_TONS_SQL = f"""
 select commodity_code, country_code, country_name, week_ending_date, category,
     case when unit_name like '%pound%' then 'metric tons' else unit_name end as unit_name,
