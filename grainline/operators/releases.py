@@ -63,22 +63,37 @@ def release_diff(typed: DataFrame, ledger: DataFrame | None) -> DataFrame:
 
     ``in_manifest`` and ``in_ledger`` tell an absent slice from one that is
     present with a null release. A missing ledger (first run) is empty.
+
+    This is a full outer match on the slice key, computed as one grouped
+    union of the two sides: a single shuffle of small rows, combined
+    map-side, instead of a sort-merge full outer join.
     """
-    cur = current_releases(typed).withColumn("in_manifest", F.lit(True))
     if ledger is None:
         ledger = empty_ledger(typed.sparkSession)
-    prev = ledger_slices(ledger).select(
+    none = F.lit(None).cast("timestamp_ntz")
+    cur = typed.select(
         *SLICE_KEY,
-        F.col("release_time_stamp").alias("previous_release_time_stamp"),
-        F.lit(True).alias("in_ledger"),
+        F.col("release_time_stamp").alias("_cur"),
+        none.alias("_prev"),
+        F.lit(1).alias("_m"),
+        F.lit(0).alias("_l"),
     )
-    both = cur.join(prev, SLICE_KEY, "full")
-    return both.select(
+    prev = ledger.where(F.col("commodity_code").isNotNull() & F.col("market_year").isNotNull()).select(
         *SLICE_KEY,
-        "release_time_stamp",
-        "previous_release_time_stamp",
-        F.coalesce(F.col("in_manifest"), F.lit(False)).alias("in_manifest"),
-        F.coalesce(F.col("in_ledger"), F.lit(False)).alias("in_ledger"),
+        none.alias("_cur"),
+        F.col("release_time_stamp").alias("_prev"),
+        F.lit(0).alias("_m"),
+        F.lit(1).alias("_l"),
+    )
+    return (
+        cur.unionByName(prev)
+        .groupBy(*SLICE_KEY)
+        .agg(
+            F.max("_cur").alias("release_time_stamp"),
+            F.max("_prev").alias("previous_release_time_stamp"),
+            (F.max("_m") == 1).alias("in_manifest"),
+            (F.max("_l") == 1).alias("in_ledger"),
+        )
     )
 
 

@@ -59,26 +59,36 @@ def composite_key_check(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _orphans(rows: DataFrame, column: str, lookup: DataFrame, key: str, kind: str) -> DataFrame:
-    counts = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("code")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    known = bounded_broadcast(lookup.select(F.col(key).alias("code")).distinct())
-    return counts.join(known, "code", "left_anti").select(
-        F.lit(kind).alias("kind"), "code", "rows"
-    )
+def _codes(kind: str, code) -> object:
+    return F.struct(F.lit(kind).alias("kind"), code.cast("bigint").alias("code"))
 
 
 def orphan_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Codes used by records (or countries) that their lookup table lacks."""
+    """Codes used by records (or countries) that their lookup table lacks.
+
+    One scan of the store emits a (kind, code) pair per referenced code and
+    counts them with map-side combining; only those counts meet the lookups,
+    in one broadcast anti-join against all known (kind, code) pairs.
+    """
     t = Tables(spark, folder)
-    store = t["export_weeks"]
-    return (
-        _orphans(store, "commodity_code", t["commodities"], "commodity_code", "commodity")
-        .unionByName(_orphans(store, "country_code", t["countries"], "country_code", "country"))
-        .unionByName(_orphans(store, "unit_id", t["units"], "unit_id", "unit"))
-        .unionByName(_orphans(t["countries"], "region_id", t["regions"], "region_id", "region"))
+    refs = t["export_weeks"].select(
+        F.explode(
+            F.array(
+                _codes("commodity", F.col("commodity_code")),
+                _codes("country", F.col("country_code")),
+                _codes("unit", F.col("unit_id")),
+            )
+        ).alias("r")
+    ).select("r.kind", "r.code")
+    refs = refs.unionByName(t["countries"].select(F.lit("region").alias("kind"), F.col("region_id").alias("code")))
+    counts = refs.where(F.col("code").isNotNull()).groupBy("kind", "code").agg(F.count(F.lit(1)).alias("rows"))
+    known = (
+        t["commodities"].select(F.lit("commodity").alias("kind"), F.col("commodity_code").alias("code"))
+        .unionByName(t["countries"].select(F.lit("country").alias("kind"), F.col("country_code").alias("code")))
+        .unionByName(t["units"].select(F.lit("unit").alias("kind"), F.col("unit_id").alias("code")))
+        .unionByName(t["regions"].select(F.lit("region").alias("kind"), F.col("region_id").alias("code")))
     )
+    return counts.join(bounded_broadcast(known), ["kind", "code"], "left_anti").select("kind", "code", "rows")
 
 
 def commitment_identity_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +167,7 @@ def uncategorized_commodities(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     seeded = bounded_broadcast(
-        t["commodity_categories"].where(F.col("commodity_code").isNotNull()).select("commodity_code").distinct()
+        t["commodity_categories"].where(F.col("commodity_code").isNotNull()).select("commodity_code")
     )
     names = bounded_broadcast(t["commodities"].select("commodity_code", "commodity_name"))
     return (
@@ -198,7 +208,7 @@ def seed_check(spark: SparkSession, folder: str) -> DataFrame:
     repeated = per_code.where(F.col("rows") > 1).select(
         F.lit("repeated_code").alias("check"), "commodity_code", "rows"
     )
-    known = bounded_broadcast(t["commodities"].select("commodity_code").distinct())
+    known = bounded_broadcast(t["commodities"].select("commodity_code"))
     unknown = per_code.join(known, "commodity_code", "left_anti").select(
         F.lit("unknown_code").alias("check"), "commodity_code", "rows"
     )
