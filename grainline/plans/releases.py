@@ -33,6 +33,7 @@ def releases_for_commodity(spark: SparkSession, folder: str, code: int | None =
     typed = R.typed_manifest(manifest)
     if code is not None:
         return R.releases_for_commodity(typed, code)
+    # The pick is one row (an ordered limit 1), so broadcasting it is always safe.
     pick = F.broadcast(busiest_commodity(manifest).select("commodity_code"))
     return typed.join(pick, "commodity_code", "left_semi").drop("commodity_code")
 
