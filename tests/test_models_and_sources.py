@@ -110,7 +110,7 @@ def test_accumulated_running_check_against_python(spark):
     assert got == expected
 
 
-def test_forecast_beats_series_mean_on_held_out_weeks(spark):
+def test_forecast_beats_simple_baselines_on_held_out_weeks(spark):
     folder = data_folder("sf0.01")
     series = MO.weekly_series(Tables(spark, folder)["export_weeks"]).where(F.col("weekly_exports").isNotNull())
     last = series.groupBy("commodity_code", "country_code").agg(F.max("week_ending_date").alias("_last"))
@@ -123,15 +123,20 @@ def test_forecast_beats_series_mean_on_held_out_weeks(spark):
         fc.select("commodity_code", "country_code", F.col("forecast_week").alias("week_ending_date"), "forecast_exports"),
         ["commodity_code", "country_code", "week_ending_date"],
     )
-    means = train.groupBy("commodity_code", "country_code").agg(F.avg("weekly_exports").alias("mean"))
+    means = train.groupBy("commodity_code", "country_code").agg(
+        F.avg("weekly_exports").alias("mean"),
+        F.max_by("weekly_exports", "week_ending_date").alias("last_value"),
+    )
     scored = scored.join(means, ["commodity_code", "country_code"])
     err = scored.agg(
         F.avg(F.abs(F.col("weekly_exports") - F.col("forecast_exports"))).alias("model"),
         F.avg(F.abs(F.col("weekly_exports") - F.col("mean"))).alias("mean"),
+        F.avg(F.abs(F.col("weekly_exports") - F.col("last_value"))).alias("last_value"),
         F.count(F.lit(1)).alias("n"),
     ).first()
     assert err["n"] > 100
     assert err["model"] < err["mean"]
+    assert err["model"] < err["last_value"]
 
 
 def test_profile_clusters_separate_planted_seasons(spark):
