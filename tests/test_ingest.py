@@ -113,3 +113,28 @@ def test_pure_plans_equal_the_stored_results(spark):
     assert_same_bag(
         spark_rows(ingest.next_ledger_of(diff, outcomes)), spark_rows(ingest.read_ledger(spark, state)), "ledger"
     )
+
+
+def test_backfill_stopped_in_a_batch_resumes_to_the_same_end(spark):
+    folder = data_folder("sf0.001")
+    tables = ingest.Tables(spark, folder)
+    state = ingest.RefreshState(ingest.workspace(spark, "test-backfill-restart"))
+    ingest.seed_state(spark, state, tables["export_weeks"], tables["release_ledger"])
+    original = ingest.run_incremental_refresh
+    calls = {"n": 0}
+
+    def stop_in_second_batch(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("stopped during the second batch")
+        return original(*args, **kwargs)
+
+    ingest.run_incremental_refresh = stop_in_second_batch
+    try:
+        with pytest.raises(RuntimeError):
+            ingest.run_batched_backfill(spark, state, tables["release_dates"], tables["slice_payloads"], 2)
+    finally:
+        ingest.run_incremental_refresh = original
+    ledger = ingest.run_batched_backfill(spark, state, tables["release_dates"], tables["slice_payloads"], 2)
+    assert_same_bag(spark_rows(ledger), B.next_ledger(folder), "ledger")
+    assert_same_bag(spark_rows(ingest.S.read_store(spark, state.store)), B.refreshed_store(folder), "store")
