@@ -55,6 +55,7 @@ def ledger_slices(ledger: DataFrame) -> DataFrame:
 
 
 def empty_ledger(spark: SparkSession) -> DataFrame:
+    """A ledger with no slices, as a first run sees it."""
     return spark.createDataFrame([], SCHEMAS["release_ledger"])
 
 

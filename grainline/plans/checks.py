@@ -35,6 +35,7 @@ def not_null_check_of(store: DataFrame, column: str = "commodity_code") -> DataF
 
 
 def not_null_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Warn-only test of the store: how many records have a null commodity code."""
     return not_null_check_of(Tables(spark, folder)["export_weeks"])
 
 

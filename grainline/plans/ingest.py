@@ -120,6 +120,7 @@ def next_ledger_of(diff: DataFrame, outcomes: DataFrame, batch: DataFrame | None
 
 
 def read_ledger(spark: SparkSession, state: RefreshState) -> DataFrame | None:
+    """The newest committed ledger, or None before the first run."""
     return versioned.read_latest(spark, state.ledger, schema=SCHEMAS["release_ledger"])
 
 
@@ -266,6 +267,7 @@ def payload_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a fresh deployment seeded from the folder; one outcome row per work-list slice."""
     state, tables = _deployment(spark, folder, "incremental_refresh")
     return run_incremental_refresh(spark, state, tables["release_dates"], tables["slice_payloads"])
 
@@ -285,6 +287,7 @@ def next_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Type the four lookups, store new snapshots, and summarise each (rows, distinct and null keys)."""
     tables = Tables(spark, folder)
     state = RefreshState(workspace(spark, "refresh_lookups"))
     return refresh_lookups_into(spark, state, tables)
@@ -358,5 +361,6 @@ def flatten_payload_records(spark: SparkSession, payloads: DataFrame, landing: s
 
 
 def json_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """Every object of the landed payloads with one column per leaf field, for exploring new keys."""
     payloads = Tables(spark, folder)["slice_payloads"]
     return flatten_payload_records(spark, payloads, f"{workspace(spark, 'json_flatten')}/records")

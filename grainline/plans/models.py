@@ -46,6 +46,7 @@ NET_SALES = {
 
 
 def enriched_of(t: Tables, store: DataFrame | None = None, extra: list[str] | None = None) -> DataFrame:
+    """The staging view over ``store`` (default: the folder's record table)."""
     exports = t["export_weeks"] if store is None else store
     return enrich_exports(
         exports, t["commodities"], t["countries"], t["regions"], t["units"], extra_columns=extra
@@ -53,6 +54,7 @@ def enriched_of(t: Tables, store: DataFrame | None = None, extra: list[str] | No
 
 
 def fact_of(t: Tables, store: DataFrame | None = None, extra: list[str] | None = None) -> DataFrame:
+    """The fact over ``store`` (default: the folder's record table), with ``extra`` record columns."""
     return categorize(enriched_of(t, store, extra), t["commodity_categories"])
 
 
@@ -90,6 +92,7 @@ def country_year_of(fact: DataFrame) -> DataFrame:
 
 
 def region_year_of(fact: DataFrame) -> DataFrame:
+    """Calendar-year totals per destination region and weight unit; unknown regions share one name."""
     rows = weight_units(non_totals(fact))
     return unit_rollup(
         rows,
@@ -100,6 +103,7 @@ def region_year_of(fact: DataFrame) -> DataFrame:
 
 
 def commodity_year_of(fact: DataFrame) -> DataFrame:
+    """Calendar-year totals per commodity and weight unit; a commodity seeded twice counts twice."""
     rows = weight_units(non_totals(fact))
     return unit_rollup(
         rows,
@@ -114,6 +118,7 @@ def commodity_year_of(fact: DataFrame) -> DataFrame:
 
 
 def commodity_country_year_of(fact: DataFrame) -> DataFrame:
+    """Calendar-year totals per commodity, destination name and weight unit."""
     rows = weight_units(non_totals(fact))
     return unit_rollup(
         rows,
@@ -129,6 +134,7 @@ def commodity_country_year_of(fact: DataFrame) -> DataFrame:
 
 
 def category_market_year_of(fact_with_market_year: DataFrame) -> DataFrame:
+    """Totals per category and market year (the slice key) instead of calendar year, weight units only."""
     rows = weight_units(non_totals(fact_with_market_year))
     return unit_rollup(rows, ["category", "market_year"], YEARLY_SALES, U.YEARLY_TONS_LABEL)
 
@@ -149,6 +155,7 @@ def region_week_of(fact: DataFrame) -> DataFrame:
 
 
 def category_year_sales_of(fact: DataFrame) -> DataFrame:
+    """Calendar-year net sales (current and next market year) per category and weight unit; net sales can be negative."""
     rows = weight_units(non_totals(fact))
     return unit_rollup(
         rows,
@@ -159,12 +166,14 @@ def category_year_sales_of(fact: DataFrame) -> DataFrame:
 
 
 def country_week_of(fact: DataFrame) -> DataFrame:
+    """Weekly totals per destination name and source unit; all units, no category totals."""
     return unit_rollup(
         non_totals(fact), ["country_name", "week_ending_date"], SALES, U.WEEKLY_TONS_LABEL
     )
 
 
 def commodity_week_of(fact: DataFrame) -> DataFrame:
+    """Weekly totals per commodity and source unit; all units, no category totals."""
     return unit_rollup(
         non_totals(fact),
         ["commodity_code", "commodity_name", "week_ending_date"],
@@ -182,6 +191,7 @@ def category_week_tons_of(tons: DataFrame) -> DataFrame:
 
 
 def country_year_tons_of(tons: DataFrame) -> DataFrame:
+    """Metric tons per destination and calendar year over all weight units combined."""
     return tons.groupBy(
         "country_name", reporting_year(F.col("week_ending_date")).alias("reporting_year")
     ).agg(*[F.sum(c).alias(c) for c in TONS])
@@ -225,30 +235,37 @@ def export_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly category rollup, stored in full clustered by category."""
     return publish(spark, "category_week", category_week_of(fact_of(Tables(spark, folder))))
 
 
 def category_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar-year category rollup, stored in full clustered by category and year."""
     return publish(spark, "category_year", category_year_of(fact_of(Tables(spark, folder))))
 
 
 def country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar-year destination rollup, stored in full clustered by destination and year."""
     return publish(spark, "country_year", country_year_of(fact_of(Tables(spark, folder))))
 
 
 def region_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar-year totals per destination region, for regional dashboards."""
     return region_year_of(fact_of(Tables(spark, folder)))
 
 
 def commodity_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar-year totals per commodity, for commodity dashboards."""
     return commodity_year_of(fact_of(Tables(spark, folder)))
 
 
 def commodity_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar-year totals per commodity and destination, the finest yearly grain."""
     return commodity_country_year_of(fact_of(Tables(spark, folder)))
 
 
 def category_market_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Category totals per market year, matching how the source slices its releases."""
     return category_market_year_of(fact_of(Tables(spark, folder), extra=["market_year"]))
 
 
@@ -263,14 +280,17 @@ def region_week(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_year_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly net sales per category, for tracking forward commitments."""
     return category_year_sales_of(fact_of(Tables(spark, folder)))
 
 
 def country_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly totals per destination, for destination charts."""
     return country_week_of(fact_of(Tables(spark, folder)))
 
 
 def commodity_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly totals per commodity, for commodity charts."""
     return commodity_week_of(fact_of(Tables(spark, folder)))
 
 
@@ -280,10 +300,12 @@ def fact_in_tons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_week_tons(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly metric tons per category across weight units: one chart series per category."""
     return category_week_tons_of(tons_rows(fact_of(Tables(spark, folder))))
 
 
 def country_year_tons(spark: SparkSession, folder: str) -> DataFrame:
+    """Metric tons per destination and calendar year across weight units."""
     return country_year_tons_of(tons_rows(fact_of(Tables(spark, folder))))
 
 

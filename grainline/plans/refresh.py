@@ -76,5 +76,6 @@ def run_full_refresh(spark: SparkSession, state: RefreshState, tables: Tables) -
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the full refresh on a fresh deployment seeded from the folder; returns the stored fact."""
     state, tables = _deployment(spark, folder, "full_refresh")
     return run_full_refresh(spark, state, tables)

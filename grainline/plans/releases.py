@@ -10,10 +10,12 @@ from grainline.sources.tables import Tables
 
 
 def typed_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The release manifest with declared types; invalid timestamp text fails the job."""
     return R.typed_manifest(Tables(spark, folder)["release_dates"])
 
 
 def distinct_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct slice keys the manifest names."""
     return R.distinct_slices(Tables(spark, folder)["release_dates"])
 
 
@@ -39,16 +41,19 @@ def releases_for_commodity(spark: SparkSession, folder: str, code: int | None =
 
 
 def release_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Each slice's current release against the ledger's."""
     t = Tables(spark, folder)
     return R.release_diff(R.typed_manifest(t["release_dates"]), t["release_ledger"])
 
 
 def changed_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """The work list of an incremental refresh."""
     t = Tables(spark, folder)
     return R.changed_releases(R.release_diff(R.typed_manifest(t["release_dates"]), t["release_ledger"]))
 
 
 def first_run_work_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The work list of a first run: every released slice."""
     return R.first_run_work_list(R.typed_manifest(Tables(spark, folder)["release_dates"]))
 
 

@@ -26,6 +26,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 
@@ -73,6 +74,7 @@ def write_version(
 
 
 def parquet_writer(df: DataFrame) -> Callable[[str], None]:
+    """A writer of ``df`` as Parquet into a new folder."""
     return lambda path: df.write.mode("errorifexists").parquet(path)
 
 
