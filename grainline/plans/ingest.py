@@ -36,7 +36,8 @@ from grainline.schemas import LOOKUPS, SCHEMAS, SLICE_KEY, conform
 from grainline.session import run_token, workspace
 from grainline.sinks import store as S
 from grainline.sinks import versioned
-from grainline.sinks.files import write_json_lines
+from grainline.sinks.files import write_csv, write_json_lines
+from grainline.sources.documents import read_ledger_csv
 from grainline.functions.json import flatten
 from grainline.sources.tables import Tables
 
@@ -49,9 +50,14 @@ TOUCHING_OUTCOMES = ["replaced", "cleared"]
 
 @dataclass(frozen=True)
 class RefreshState:
-    """Folders of one deployment: slice store, ledger and per-run records."""
+    """Folders of one deployment: slice store, ledger and per-run records.
+
+    ``ledger_format`` is ``parquet`` or ``csv`` (a headed text file, read
+    back by column name).
+    """
 
     root: str
+    ledger_format: str = "parquet"
 
     @property
     def store(self) -> str:
@@ -121,12 +127,18 @@ def next_ledger_of(diff: DataFrame, outcomes: DataFrame, batch: DataFrame | None
 
 def read_ledger(spark: SparkSession, state: RefreshState) -> DataFrame | None:
     """The newest committed ledger, or None before the first run."""
+    if state.ledger_format == "csv":
+        path = versioned.latest_version(spark, state.ledger)
+        return None if path is None else read_ledger_csv(spark, path)
     return versioned.read_latest(spark, state.ledger, schema=SCHEMAS["release_ledger"])
 
 
 def write_ledger(spark: SparkSession, state: RefreshState, ledger: DataFrame) -> str:
     """Commit a ledger version with only the slice key and release columns."""
-    return versioned.save_new_version(spark, ledger.select(*R.LEDGER_COLUMNS), state.ledger)
+    rows = ledger.select(*R.LEDGER_COLUMNS)
+    if state.ledger_format == "csv":
+        return versioned.write_version(spark, state.ledger, lambda path: write_csv(rows, path))
+    return versioned.save_new_version(spark, rows, state.ledger)
 
 
 def seed_state(

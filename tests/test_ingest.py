@@ -138,3 +138,14 @@ def test_backfill_stopped_in_a_batch_resumes_to_the_same_end(spark):
     ledger = ingest.run_batched_backfill(spark, state, tables["release_dates"], tables["slice_payloads"], 2)
     assert_same_bag(spark_rows(ledger), B.next_ledger(folder), "ledger")
     assert_same_bag(spark_rows(ingest.S.read_store(spark, state.store)), B.refreshed_store(folder), "store")
+
+
+def test_csv_ledger_gives_the_same_refresh(spark):
+    folder = data_folder("odd")
+    tables = ingest.Tables(spark, folder)
+    state = ingest.RefreshState(ingest.workspace(spark, "test-csv-ledger"), ledger_format="csv")
+    ingest.seed_state(spark, state, [tables.path("export_weeks")], tables["release_ledger"])
+    ingest.run_incremental_refresh(spark, state, tables["release_dates"], tables["slice_payloads"])
+    assert_same_bag(spark_rows(ingest.read_ledger(spark, state)), B.next_ledger(folder), "csv ledger")
+    again = ingest.run_incremental_refresh(spark, state, tables["release_dates"], tables["slice_payloads"])
+    assert {r["outcome"] for r in again.collect()} <= {"quarantined", "missing"}
