@@ -230,6 +230,11 @@ def refresh_lookups_into(spark: SparkSession, state: RefreshState, tables: Table
                 pool.map(lambda n: versioned.save_new_version(spark, typed[n], state.lookup(n)), LOOKUPS),
             )
         )
+    return summarize_lookups(spark, paths)
+
+
+def summarize_lookups(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Per stored lookup snapshot: rows, distinct non-null keys and null keys of its first column."""
     summaries = []
     for name in LOOKUPS:
         snap = spark.read.schema(SCHEMAS[name]).parquet(paths[name])

@@ -79,3 +79,58 @@ def test_registry_and_union_by_name(spark):
     merged = union_by_name(template, records)
     assert merged.columns == ["unit_id", "unit_names"]
     assert spark_rows(merged) == [(1, None), (1, None)]
+
+
+def _write_documents(folder, extra_key=False):
+    # Made-up source documents: a manifest and the four lookups.
+    docs = {
+        "releases.json": [{"commodityCode": 101, "marketYear": 2023, "marketYearStart": "2022-09-01T00:00:00",
+                           "marketYearEnd": "2023-08-31T00:00:00", "releaseTimeStamp": "2023-01-12T08:30:00"}],
+        "commodities.json": [{"commodityCode": 101, "commodityName": "Wheat A", "unitId": 1.0},
+                             {"commodityCode": 107, "commodityName": None}],
+        "countries.json": [{"countryCode": 10, "countryDescription": "Japan ", "regionId": 1}],
+        "regions.json": [{"regionId": 1, "regionName": "Asia"}],
+        "units.json": [{"unitId": 1, "unitNames": "Metric Tons", **({"note": "x"} if extra_key else {})}],
+    }
+    for name, rows in docs.items():
+        (folder / name).write_text(json.dumps(rows, indent=2))
+
+
+PATHS = {"release_dates": "releases.json", "commodities": "commodities.json", "countries": "countries.json",
+         "regions": "regions.json", "units": "units.json"}
+
+
+def test_fetch_lookups_lands_types_and_stores(spark, tmp_path):
+    from grainline.plans.ingest import RefreshState, snapshot_tables
+    from grainline.plans.lookups import fetch_lookups, read_manifest
+    from grainline.sources.tables import Tables
+    from grainline.sources.transports import FolderTransport
+
+    source = tmp_path / "source"
+    source.mkdir()
+    _write_documents(source)
+    state = RefreshState(str(tmp_path / "state"))
+    summary = {r["lookup"]: (r["rows"], r["distinct_keys"], r["null_keys"])
+               for r in fetch_lookups(spark, state, "", PATHS, FolderTransport(str(source)), backoff=0.0).collect()}
+    assert summary == {"commodities": (2, 2, 0), "countries": (1, 1, 0), "regions": (1, 1, 0), "units": (1, 1, 0)}
+    snaps = snapshot_tables(spark, state, Tables(spark, str(tmp_path / "none")))
+    assert spark_rows(snaps["commodities"].orderBy("commodity_code")) == [(101, "Wheat A", 1), (107, None, None)]
+    assert spark_rows(snaps["countries"]) == [(10, "Japan ", 1)]
+    assert spark_rows(R.typed_manifest(read_manifest(spark, state))) == [
+        (101, 2023, D(2022, 9, 1), D(2023, 8, 31), D(2023, 1, 12, 8, 30))
+    ]
+
+
+def test_fetch_lookups_rejects_undeclared_keys_and_missing_documents(spark, tmp_path):
+    from grainline.plans.ingest import RefreshState
+    from grainline.plans.lookups import fetch_lookups
+    from grainline.sources.transports import FolderTransport
+
+    source = tmp_path / "source"
+    source.mkdir()
+    _write_documents(source, extra_key=True)
+    with pytest.raises(ValueError, match="note"):
+        fetch_lookups(spark, RefreshState(str(tmp_path / "a")), "", PATHS, FolderTransport(str(source)), backoff=0.0)
+    with pytest.raises(RuntimeError, match="regions"):
+        fetch_lookups(spark, RefreshState(str(tmp_path / "b")), "", {**PATHS, "regions": "gone.json"},
+                      FolderTransport(str(source)), backoff=0.0)
