@@ -104,9 +104,22 @@ def classify(payloads: DataFrame) -> DataFrame:
     )
 
 
+def spread(payloads: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Spread payloads over ``tasks`` partitions (default: the cluster's cores) by payload key.
+
+    Parsing bodies is CPU-bound while payload tables are few rows of large
+    text, often in a single file split; hashing them over all cores before
+    parsing parallelises the JSON work at the cost of shuffling the bodies
+    once. The partition count is explicit so adaptive execution does not
+    coalesce the small shuffle back into one task.
+    """
+    n = tasks or payloads.sparkSession.sparkContext.defaultParallelism
+    return payloads.repartition(n, *PAYLOAD_KEY)
+
+
 def payload_validation_of(payloads: DataFrame) -> DataFrame:
     """One row per payload: its key, ``status`` and ``records``."""
-    return classify(payloads).select(*PAYLOAD_KEY, "status", "records")
+    return classify(spread(payloads)).select(*PAYLOAD_KEY, "status", "records")
 
 
 def latest_payloads(payloads: DataFrame) -> DataFrame:

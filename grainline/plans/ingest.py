@@ -198,7 +198,7 @@ def run_incremental_refresh(
     chosen = P.latest_payloads(payloads).join(
         bounded_broadcast(work.select(*SLICE_KEY)), SLICE_KEY, "left_semi"
     )
-    landed = land_payloads(spark, chosen, f"{run}/landing")
+    landed = land_payloads(spark, P.spread(chosen), f"{run}/landing")
     classified = P.classify(landed)
     validation = _save(spark, classified.select(*P.PAYLOAD_KEY, "status", "records"), f"{run}/validation")
     outcomes = _save(spark, plan_outcomes(work, validation), f"{run}/outcomes")
@@ -280,7 +280,7 @@ def payload_validation(spark: SparkSession, folder: str) -> DataFrame:
 def payload_records(spark: SparkSession, folder: str) -> DataFrame:
     """Typed weekly rows of each slice's latest payload, when that payload is valid."""
     latest = P.latest_payloads(Tables(spark, folder)["slice_payloads"])
-    return P.records_of(P.classify(latest))
+    return P.records_of(P.classify(P.spread(latest)))
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
