@@ -32,7 +32,16 @@ from pyspark.sql import functions as F
 from grainline.operators import payloads as P
 from grainline.operators import releases as R
 from grainline.operators.joins import bounded_broadcast
-from grainline.schemas import LOOKUPS, SCHEMAS, SLICE_KEY, conform
+from grainline.plans import releases as R_SQL
+from grainline.schemas import (
+    LOOKUPS,
+    SCHEMAS,
+    SLICE_KEY,
+    WIRE_KEYS,
+    WIRE_TIMESTAMP_KEY,
+    WIRE_TO_COLUMN,
+    conform,
+)
 from grainline.session import run_token, workspace
 from grainline.sinks import store as S
 from grainline.sinks import versioned
@@ -381,3 +390,164 @@ def json_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Every object of the landed payloads with one column per leaf field, for exploring new keys."""
     payloads = Tables(spark, folder)["slice_payloads"]
     return flatten_payload_records(spark, payloads, f"{workspace(spark, 'json_flatten')}/records")
+
+
+# --- the same results in SQL ---------------------------------------------------
+
+_NUMBER_KEYS_SQL = [k for k in WIRE_KEYS if k != WIRE_TIMESTAMP_KEY]
+_WIRE_LIST_SQL = ", ".join(f"'{k}'" for k in WIRE_KEYS)
+_BAD_NUMBER_SQL = " or ".join(
+    f"coalesce(json_type(elem, '$.{k}') not in ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL'), false)"
+    for k in _NUMBER_KEYS_SQL
+)
+_TS_SQL = "elem->>'weekEndingDate'"
+
+
+def _validation_sql(source: str) -> str:
+    return f"""
+with p as (
+    select commodity_code, market_year, fetched_at, body,
+        case when json_valid(body) then json_type(body) = 'ARRAY' else false end as is_array
+    from {source}
+), e as (
+    select commodity_code, market_year, fetched_at, unnest(json_extract(body, '$[*]')) as elem
+    from p where is_array
+), f as (
+    select commodity_code, market_year, fetched_at, count(*) as n,
+        bool_or(json_type(elem) <> 'OBJECT') as not_object,
+        bool_or(json_type(elem) = 'OBJECT'
+                and len(list_filter(json_keys(elem), lambda k: not list_contains([{_WIRE_LIST_SQL}], k))) > 0)
+            as undeclared,
+        bool_or(coalesce(json_type(elem, '$.weekEndingDate') not in ('NULL'), false)
+                and not coalesce(json_type(elem, '$.weekEndingDate') = 'VARCHAR'
+                    and regexp_full_match({_TS_SQL}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                    and try_strptime({_TS_SQL}, '%Y-%m-%dT%H:%M:%S') is not null, false)) as bad_ts,
+        bool_or({_BAD_NUMBER_SQL}) as bad_number
+    from e group by all
+)
+select p.commodity_code, p.market_year, p.fetched_at,
+    case when not p.is_array or coalesce(f.not_object, false) then 'malformed_json'
+         when f.undeclared then 'undeclared_key'
+         when f.bad_ts then 'bad_timestamp'
+         when f.bad_number then 'bad_number'
+         when coalesce(f.n, 0) = 0 then 'empty'
+         else 'ok' end as status,
+    case when not p.is_array or coalesce(f.not_object, false) then null
+         else coalesce(f.n, 0) end as records
+from p left join f using (commodity_code, market_year, fetched_at)
+"""
+
+
+PAYLOAD_VALIDATION_SQL = _validation_sql("slice_payloads")
+
+LATEST_PAYLOADS_SQL = """
+select p.* from slice_payloads p
+join (select commodity_code, market_year, max(fetched_at) as fetched_at from slice_payloads group by all) l
+  using (commodity_code, market_year, fetched_at)
+"""
+
+
+def _records_sql(payloads: str, release: str = "") -> str:
+    cols = []
+    for wire, column in WIRE_TO_COLUMN.items():
+        if wire == WIRE_TIMESTAMP_KEY:
+            cols.append(f"strptime(elem->>'{wire}', '%Y-%m-%dT%H:%M:%S') as {column}")
+        else:
+            cols.append(f"cast(trunc(cast(elem->>'{wire}' as double)) as bigint) as {column}")
+    extra = f", {release} as data_release_date" if release else ""
+    return f"""
+select {", ".join(cols)}{extra}, market_year
+from (select *, unnest(json_extract(body, '$[*]')) as elem from ({payloads}) x) y
+"""
+
+
+_OK_LATEST_SQL = f"""
+select l.* from ({LATEST_PAYLOADS_SQL}) l
+join ({PAYLOAD_VALIDATION_SQL}) v using (commodity_code, market_year, fetched_at)
+where v.status = 'ok'
+"""
+
+PAYLOAD_RECORDS_SQL = _records_sql(_OK_LATEST_SQL)
+
+_OUTCOMES_SQL = f"""
+select w.commodity_code, w.market_year, w.release_time_stamp,
+    case when v.status is null then 'missing'
+         when v.status = 'ok' then 'replaced'
+         when v.status = 'empty' then 'cleared'
+         else 'quarantined' end as outcome,
+    case when v.status = 'ok' then v.records when v.status = 'empty' then 0 end as records,
+    case when v.status not in ('ok', 'empty') then v.status end as reason,
+    v.fetched_at
+from ({R_SQL.CHANGED_RELEASES_SQL}) w
+left join (
+    select v.* from ({PAYLOAD_VALIDATION_SQL}) v
+    join (select commodity_code, market_year, max(fetched_at) as fetched_at from slice_payloads group by all) l
+      using (commodity_code, market_year, fetched_at)
+) v using (commodity_code, market_year)
+"""
+
+INCREMENTAL_REFRESH_SQL = f"""
+select commodity_code, market_year, outcome, records, reason from ({_OUTCOMES_SQL}) o
+"""
+
+NEXT_LEDGER_SQL = f"""
+select d.commodity_code, d.market_year,
+    case when d.release_time_stamp is not null
+          and coalesce(o.outcome, '') not in ('quarantined', 'missing')
+         then d.release_time_stamp else d.previous_release_time_stamp end as release_time_stamp
+from ({R_SQL.RELEASE_DIFF_SQL}) d
+left join ({_OUTCOMES_SQL}) o using (commodity_code, market_year)
+"""
+
+_STORE_COLUMNS_SQL = ", ".join(f.name for f in SCHEMAS["export_weeks"].fields)
+
+REFRESHED_STORE_SQL = f"""
+select {_STORE_COLUMNS_SQL} from export_weeks e
+where not exists (
+    select 1 from ({_OUTCOMES_SQL}) o
+    where o.outcome in ('replaced', 'cleared')
+      and o.commodity_code = e.commodity_code and o.market_year = e.market_year
+)
+union all
+select {_STORE_COLUMNS_SQL} from ({_records_sql(
+    f"select p.*, o.release_time_stamp from slice_payloads p join ({_OUTCOMES_SQL}) o "
+    "using (commodity_code, market_year, fetched_at) where o.outcome = 'replaced'",
+    "release_time_stamp",
+)}) r
+"""
+
+BATCHED_BACKFILL_SQL = NEXT_LEDGER_SQL
+
+REFRESH_LOOKUPS_SQL = " union all ".join(
+    f"select '{name}' as lookup, count(*) as rows, count(distinct {key}) as distinct_keys, "
+    f"count(*) filter (where {key} is null) as null_keys from {name}"
+    for name, key in (
+        ("commodities", "commodity_code"),
+        ("countries", "country_code"),
+        ("regions", "region_id"),
+        ("units", "unit_id"),
+    )
+)
+
+_UPSERT_CHOSEN_SQL = f"""
+select n.commodity_code, n.market_year, n.fetched_at, v.status
+from (
+    select commodity_code, market_year, max(fetched_at) as fetched_at
+    from ({PAYLOAD_VALIDATION_SQL}) v where status in ('ok', 'empty') group by all
+) n
+join ({PAYLOAD_VALIDATION_SQL}) v using (commodity_code, market_year, fetched_at)
+"""
+
+PAYLOAD_STREAM_UPSERT_SQL = f"""
+select {_STORE_COLUMNS_SQL} from export_weeks e
+where not exists (
+    select 1 from ({_UPSERT_CHOSEN_SQL}) c
+    where c.commodity_code = e.commodity_code and c.market_year = e.market_year
+)
+union all
+select {_STORE_COLUMNS_SQL} from ({_records_sql(
+    f"select p.* from slice_payloads p join ({_UPSERT_CHOSEN_SQL}) c "
+    "using (commodity_code, market_year, fetched_at) where c.status = 'ok'",
+    "fetched_at",
+)}) r
+"""

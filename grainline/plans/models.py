@@ -330,7 +330,7 @@ _MEASURE_SQL = ",\n    ".join(
     ]
 )
 
-def _enriched_sql(extra: str = "") -> str:
+def _enriched_sql(extra: str = "", source: str = "export_weeks") -> str:
     return f"""
 select
     e.commodity_code,
@@ -343,7 +343,7 @@ select
     e.week_ending_date,
     e.unit_id,
     lower(coalesce(u.unit_names, 'No Unit Name')) as unit_name{extra}
-from export_weeks e
+from {source} e
 left join commodities c on e.commodity_code = c.commodity_code
 left join countries k on e.country_code = k.country_code
 left join regions r on k.region_id = r.region_id
@@ -353,16 +353,17 @@ left join units u
 """
 
 
-def _fact_sql(extra: str = "") -> str:
+def fact_sql(extra: str = "", source: str = "export_weeks") -> str:
+    """The fact table in SQL over ``source`` (a table name or a parenthesised query)."""
     return f"""
 select s.*, g.category, g.category_total_marker
-from ({_enriched_sql(extra)}) s
+from ({_enriched_sql(extra, source)}) s
 join commodity_categories g on s.commodity_code = g.commodity_code
 """
 
 
 ENRICHED_EXPORTS_SQL = _enriched_sql()
-EXPORT_FACT_SQL = _fact_sql()
+EXPORT_FACT_SQL = fact_sql()
 
 
 def _rollup_sql(
@@ -384,7 +385,7 @@ select
 from (
     select {keys}, unit_name,
         {sums}
-    from ({_fact_sql(extra)}) f
+    from ({fact_sql(extra)}) f
     where category_total_marker is null {weight}
     group by all
 ) g
