@@ -531,3 +531,29 @@ from (__WEEK_TONS__) w
 """
 TOP_DESTINATIONS_SQL = TOP_DESTINATIONS_SQL.replace("__TONS__", FACT_IN_TONS_SQL)
 CATEGORY_YTD_TONS_SQL = CATEGORY_YTD_TONS_SQL.replace("__WEEK_TONS__", CATEGORY_WEEK_TONS_SQL)
+
+ACCUMULATED_RUNNING_CHECK_SQL = """
+with cur as (
+    select commodity_code, country_code, market_year, week_ending_date, weekly_exports, accumulated_exports
+    from (
+        select *, row_number() over (
+            partition by commodity_code, country_code, market_year, week_ending_date
+            order by data_release_date desc nulls last, weekly_exports desc nulls last,
+                     accumulated_exports desc nulls last) as rn
+        from export_weeks
+        where commodity_code is not null and country_code is not null and week_ending_date is not null
+    ) where rn = 1
+), r as (
+    select *, sum(coalesce(weekly_exports, 0)) over (
+        partition by commodity_code, country_code, market_year order by week_ending_date
+        rows between unbounded preceding and current row) as running
+    from cur
+)
+select commodity_code, country_code, market_year, count(*) as weeks,
+    count(*) filter (where accumulated_exports is not null) as checked,
+    count(*) filter (where accumulated_exports is not null and accumulated_exports <> running) as mismatches,
+    min(week_ending_date) filter (where accumulated_exports is not null and accumulated_exports <> running)
+        as first_mismatch_week,
+    max(abs(accumulated_exports - running)) filter (where accumulated_exports is not null) as max_abs_difference
+from r group by all
+"""

@@ -144,3 +144,32 @@ def destination_profile_clusters(spark: SparkSession, folder: str, k: int = 4) -
         "peak_week",
         "series",
     )
+
+
+WEEKLY_EXPORT_FORECAST_SQL = """
+with cur as (
+    select commodity_code, country_code, week_ending_date, weekly_exports
+    from (
+        select *, row_number() over (
+            partition by commodity_code, country_code, week_ending_date
+            order by data_release_date desc nulls last, weekly_exports desc nulls last,
+                     market_year desc nulls last) as rn
+        from export_weeks
+        where commodity_code is not null and country_code is not null and week_ending_date is not null
+    ) where rn = 1
+), aged as (
+    select *, row_number() over (partition by commodity_code, country_code order by week_ending_date desc) - 1 as age
+    from cur
+), fitted as (
+    select commodity_code, country_code, max(week_ending_date) as last_week,
+        count(weekly_exports) as weeks_used,
+        sum(case when weekly_exports is not null then pow(0.85, age) * weekly_exports end)
+          / sum(case when weekly_exports is not null then pow(0.85, age) end) as level
+    from aged where age < 26 group by all
+)
+select commodity_code, country_code, h as horizon,
+    cast(cast(last_week as date) + cast(h * 7 as integer) as timestamp) as forecast_week,
+    level as forecast_exports, weeks_used, last_week
+from fitted, range(1, 5) t(h)
+where level is not null
+"""
