@@ -15,9 +15,10 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
-    The bound is proven by counting at most ``max_rows + 1`` rows, a small job
-    that stops early on a large input, so a lookup that grows beyond the bound
-    is joined by shuffle instead of exhausting executor memory.
+    The bound is proven by a count of the side, limited to ``max_rows + 1``
+    rows per partition and reading no column data, so a lookup that grows
+    beyond the bound is joined by shuffle instead of exhausting executor
+    memory.
     """
-    rows = df.limit(max_rows + 1).count()
+    rows = df.select().limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
