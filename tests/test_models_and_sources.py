@@ -239,3 +239,58 @@ def test_in_place_adoption_equals_copy(spark):
 def test_workspace_is_under_checkpoint_root(spark):
     root = workspace(spark, "x")
     assert "grainline/x/" in root and not os.path.exists(root.removeprefix("file:"))
+
+
+def test_seasonal_profiles_against_python(spark):
+    folder = data_folder("sf0.001")
+    rows = duck_rows(
+        folder,
+        "select commodity_code, country_code, week_ending_date, data_release_date, weekly_exports, market_year "
+        "from export_weeks where commodity_code is not null and country_code is not null and week_ending_date is not null",
+    )
+    current: dict = {}
+    for c, k, w, rel, we, my in rows:
+        cand = (rel is not None, rel or D.min, we is not None, we or 0, my)
+        if (c, k, w) not in current or cand > current[(c, k, w)][0]:
+            current[(c, k, w)] = (cand, we, my)
+    starts: dict = {}
+    for c, my, start in duck_rows(folder, "select commodity_code, market_year, market_year_start from release_dates "
+                                          "where commodity_code is not null and market_year is not null"):
+        if start is not None:
+            s = D.strptime(start, "%Y-%m-%dT%H:%M:%S")
+            starts[(c, my)] = min(starts.get((c, my), s), s)
+    placed = []
+    for (c, k, w), (_, we, my) in current.items():
+        if we is not None and we > 0 and (c, my) in starts:
+            pos = min(max((w.date() - starts[(c, my)].date()).days // 7, 0), 52)
+            placed.append((c, k, my, pos, we))
+    totals: dict = {}
+    for c, k, my, _, we in placed:
+        totals[(c, k, my)] = totals.get((c, k, my), 0) + we
+    sums: dict = {}
+    series: dict = {}
+    for c, k, my, pos, we in placed:
+        sums.setdefault(k, [0.0] * 53)[pos] += we / totals[(c, k, my)]
+        series.setdefault(k, set()).add((c, my))
+    t = Tables(spark, folder)
+    got = {r["country_code"]: (r["series"], r["profile"]) for r in MO.seasonal_profiles(t["export_weeks"], t["release_dates"]).collect()}
+    assert got.keys() == sums.keys()
+    for k, profile in sums.items():
+        n, values = got[k]
+        assert n == len(series[k])
+        assert all(abs(a - b / n) <= 1e-9 for a, b in zip(values, profile))
+
+
+def test_each_destination_is_in_its_nearest_cluster(spark):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    t = Tables(spark, data_folder("sf0.01"))
+    profiles = MO.seasonal_profiles(t["export_weeks"], t["release_dates"]).collect()
+    data = spark.createDataFrame(profiles).withColumn("features", array_to_vector("profile"))
+    model = KMeans(k=4, seed=7, featuresCol="features", predictionCol="cluster").fit(data)
+    centers = [list(c) for c in model.clusterCenters()]
+    assigned = {r["country_code"]: r["cluster"] for r in MO.cluster_profiles(spark.createDataFrame(profiles), k=4).collect()}
+    for row in profiles:
+        dists = [sum((a - b) ** 2 for a, b in zip(row["profile"], c)) for c in centers]
+        assert dists[assigned[row["country_code"]]] <= min(dists) + 1e-12
