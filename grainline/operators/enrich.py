@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainline.functions import units as U
-from grainline.operators.joins import bounded_broadcast
+from grainline.operators.joins import bounded_broadcast, bounded_broadcasts
 from grainline.schemas import MEASURES
 
 ENRICHED_COLUMNS = [
@@ -38,13 +38,9 @@ def resolve_units(
     The fallback is written as an equi-join on ``coalesce(row unit, commodity
     unit)``, which plans as a broadcast hash join rather than a nested loop.
     """
-    c = bounded_broadcast(
-        commodities.select(
-            F.col("commodity_code").alias("_c_code"), F.col("unit_id").alias("_c_unit")
-        )
-    )
-    u = bounded_broadcast(
-        units.select(F.col("unit_id").alias("_u_id"), F.col("unit_names").alias("_u_names"))
+    c, u = bounded_broadcasts(
+        commodities.select(F.col("commodity_code").alias("_c_code"), F.col("unit_id").alias("_c_unit")),
+        units.select(F.col("unit_id").alias("_u_id"), F.col("unit_names").alias("_u_names")),
     )
     out = records.join(c, records["commodity_code"] == c["_c_code"], "left")
     out = out.join(u, F.coalesce(out["unit_id"], out["_c_unit"]) == u["_u_id"], "left")
@@ -69,25 +65,19 @@ def enrich_exports(
     (bag semantics). ``extra_columns`` passes more record columns through,
     such as ``market_year``.
     """
-    c = bounded_broadcast(
+    c, k, r, u = bounded_broadcasts(
         commodities.select(
             F.col("commodity_code").alias("_c_code"),
             F.col("commodity_name").alias("_c_name"),
             F.col("unit_id").alias("_c_unit"),
-        )
-    )
-    k = bounded_broadcast(
+        ),
         countries.select(
             F.col("country_code").alias("_k_code"),
             F.col("country_description").alias("_k_name"),
             F.col("region_id").alias("_k_region"),
-        )
-    )
-    r = bounded_broadcast(
-        regions.select(F.col("region_id").alias("_r_id"), F.col("region_name").alias("_r_name"))
-    )
-    u = bounded_broadcast(
-        units.select(F.col("unit_id").alias("_u_id"), F.col("unit_names").alias("_u_names"))
+        ),
+        regions.select(F.col("region_id").alias("_r_id"), F.col("region_name").alias("_r_name")),
+        units.select(F.col("unit_id").alias("_u_id"), F.col("unit_names").alias("_u_names")),
     )
     e = exports
     out = (

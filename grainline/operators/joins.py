@@ -22,3 +22,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     rows = df.select().limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def bounded_broadcasts(*dfs: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """:func:`bounded_broadcast` for several sides, proving all bounds in one small job."""
+    counts = None
+    for i, df in enumerate(dfs):
+        one = df.select().limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(i).alias("side"), "rows"
+        )
+        counts = one if counts is None else counts.unionByName(one)
+    rows = {r["side"]: r["rows"] for r in counts.collect()} if counts is not None else {}
+    return [F.broadcast(df) if rows[i] <= max_rows else df for i, df in enumerate(dfs)]
