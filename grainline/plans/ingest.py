@@ -199,10 +199,10 @@ def run_incremental_refresh(
     run = state.run(token)
     ledger = read_ledger(spark, state)
     diff = _save(spark, R.release_diff(R.typed_manifest(manifest), ledger), f"{run}/diff")
+    # The work list is a filter over the small saved diff, so it is not stored again.
     work = R.changed_releases(diff)
     if only is not None:
         work = work.join(bounded_broadcast(only.select(*SLICE_KEY)), SLICE_KEY, "left_semi")
-    work = _save(spark, work, f"{run}/work")
 
     chosen = P.latest_payloads(payloads).join(
         bounded_broadcast(work.select(*SLICE_KEY)), SLICE_KEY, "left_semi"

@@ -58,16 +58,17 @@ def run_full_refresh(spark: SparkSession, state: RefreshState, tables: Tables) -
     refresh_lookups_into(spark, state, tables)
     run_incremental_refresh(spark, state, tables["release_dates"], tables["slice_payloads"])
     store = S.read_store(spark, state.store)
-
-    check = not_null_check_of(store).first()
-    if check is not None and check["status"] == "warn":
-        log.warning("%d stored records have a null commodity_code", check["failures"])
-
     lookups = snapshot_tables(spark, state, tables)
     enriched = enrich_exports(
         store, lookups["commodities"], lookups["countries"], lookups["regions"], lookups["units"]
     )
-    fact = _publish(spark, state, "export_fact", categorize(enriched, tables["commodity_categories"]))
+    # The null-code check (one column of the store) runs beside the fact write.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        check = pool.submit(lambda: not_null_check_of(store).first())
+        fact = _publish(spark, state, "export_fact", categorize(enriched, tables["commodity_categories"]))
+        result = check.result()
+    if result is not None and result["status"] == "warn":
+        log.warning("%d stored records have a null commodity_code", result["failures"])
     # The rollups are independent: submit them as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(ROLLUPS)) as pool:
         futures = [pool.submit(_publish, spark, state, name, plan(fact)) for name, plan in ROLLUPS.items()]
