@@ -134,3 +134,35 @@ def test_fetch_lookups_rejects_undeclared_keys_and_missing_documents(spark, tmp_
     with pytest.raises(RuntimeError, match="regions"):
         fetch_lookups(spark, RefreshState(str(tmp_path / "b")), "", {**PATHS, "regions": "gone.json"},
                       FolderTransport(str(source)), backoff=0.0)
+
+
+def test_scheduled_run_end_to_end(spark, tmp_path):
+    from grainline.operators.releases import changed_releases, release_diff, typed_manifest
+    from grainline.plans.ingest import RefreshState, read_ledger, run_incremental_refresh
+    from grainline.plans.lookups import fetch_lookups, read_manifest
+    from grainline.session import run_token
+    from grainline.sinks.store import read_store
+    from grainline.sources.fetch import fetched_payloads, keyed_fetch, land_fetched
+    from grainline.sources.transports import FolderTransport
+
+    source = tmp_path / "source"
+    source.mkdir()
+    _write_documents(source)
+    # A made-up payload for the one released slice.
+    record = {"commodityCode": 101, "countryCode": 10, "weeklyExports": 5, "weekEndingDate": "2022-10-06T00:00:00",
+              "unitId": 1}
+    (source / "slice_101_2023.json").write_text(json.dumps([record]))
+    transport = FolderTransport(str(source))
+    state = RefreshState(str(tmp_path / "state"))
+    fetch_lookups(spark, state, "", PATHS, transport, backoff=0.0)
+    manifest = read_manifest(spark, state)
+    work = changed_releases(release_diff(typed_manifest(manifest), read_ledger(spark, state)))
+    fetched = keyed_fetch(work, "slice_{commodity_code}_{market_year}.json", transport, backoff=0.0)
+    landed = land_fetched(spark, fetched, f"{state.root}/fetches/{run_token()}")
+    outcomes = run_incremental_refresh(spark, state, manifest, fetched_payloads(landed))
+    assert spark_rows(outcomes) == [(101, 2023, "replaced", 1, None)]
+    stored = read_store(spark, state.store).collect()
+    assert [(r["commodity_code"], r["weekly_exports"], r["data_release_date"]) for r in stored] == [
+        (101, 5, D(2023, 1, 12, 8, 30))
+    ]
+    assert spark_rows(read_ledger(spark, state)) == [(101, 2023, D(2023, 1, 12, 8, 30))]
