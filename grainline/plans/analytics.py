@@ -557,3 +557,10 @@ select commodity_code, country_code, market_year, count(*) as weeks,
     max(abs(accumulated_exports - running)) filter (where accumulated_exports is not null) as max_abs_difference
 from r group by all
 """
+
+APPROX_TOP_DESTINATIONS_SQL = """
+select country_code, cast(count(*) as double) as records
+from export_weeks where country_code is not null
+group by all
+having count(*) > 0.02 * (select count(*) from export_weeks where country_code is not null)
+"""
