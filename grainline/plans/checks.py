@@ -147,7 +147,9 @@ def source_freshness(
     latest = store.where(F.col("commodity_code").isNotNull()).groupBy("commodity_code").agg(
         F.max("data_release_date").alias("latest_release")
     )
-    age = hours_between(F.lit(as_of).cast("timestamp_ntz"), F.col("latest_release"))
+    # The as-of time is parsed from text, so no time zone enters the literal.
+    as_of_ntz = F.to_timestamp_ntz(F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    age = hours_between(as_of_ntz, F.col("latest_release"))
     return latest.select(
         "commodity_code",
         "latest_release",
