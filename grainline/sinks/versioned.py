@@ -1,10 +1,12 @@
-"""Versioned tables: every write is a new folder, committed by Spark's ``_SUCCESS`` marker.
+"""Versioned tables: every write is a new folder, committed by a marker written after it.
 
 No installed table format gives atomic replacement, and overwriting a path
 while a plan still reads it fails. So a table is a root folder of numbered
 versions, ``<root>/v0000000001`` and so on. A writer always creates the next
 number and never touches older ones; readers take the newest version that
-carries ``_SUCCESS``. A write interrupted half way leaves an uncommitted
+carries the commit marker ``_COMMITTED``, which is written only after
+Spark's write job has finished (so it does not depend on whether the
+cluster writes Spark's own ``_SUCCESS`` files). A write interrupted half way leaves an uncommitted
 folder that readers ignore, so a stopped job can simply be run again.
 Old versions are kept; pruning them is a retention decision for operators.
 """
@@ -37,9 +39,18 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
+COMMIT_MARKER = "_COMMITTED"
+
+
+def commit(spark: SparkSession, path: str) -> None:
+    """Mark the finished write in ``path`` as committed (an empty marker file)."""
+    fs, jpath = _fs(spark, f"{path.rstrip('/')}/{COMMIT_MARKER}")
+    fs.create(jpath, True).close()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` exists)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    """True when a write to ``path`` finished and was marked committed."""
+    return path_exists(spark, f"{path.rstrip('/')}/{COMMIT_MARKER}")
 
 
 def _versions(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
@@ -74,8 +85,9 @@ def write_version(
     """Run ``write(path)`` against a fresh version folder and return the path."""
     path = next_version_path(spark, root)
     write(path)
-    if not is_committed(spark, path):
-        raise RuntimeError(f"write to {path} did not commit")
+    if not path_exists(spark, path):
+        raise RuntimeError(f"write to {path} produced nothing")
+    commit(spark, path)
     return path
 
 

@@ -166,3 +166,23 @@ def test_scheduled_run_end_to_end(spark, tmp_path):
         (101, 5, D(2023, 1, 12, 8, 30))
     ]
     assert spark_rows(read_ledger(spark, state)) == [(101, 2023, D(2023, 1, 12, 8, 30))]
+
+
+def test_versioned_tables_commit_without_success_files(spark, tmp_path):
+    import os
+
+    from grainline.sinks import versioned
+
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        root = str(tmp_path / "table")
+        first = versioned.save_new_version(spark, spark.createDataFrame([(1,)], "n int"), root)
+        second = versioned.save_new_version(spark, spark.createDataFrame([(2,)], "n int"), root)
+        assert not os.path.exists(os.path.join(second, "_SUCCESS"))
+        assert versioned.latest_version(spark, root) == second != first
+        assert spark_rows(versioned.read_latest(spark, root)) == [(2,)]
+        os.makedirs(os.path.join(root, "v0000000009"))  # an interrupted write: never read
+        assert versioned.latest_version(spark, root) == second
+    finally:
+        conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
