@@ -24,30 +24,31 @@ from grainline.session import workspace
 BROADCAST_LINES = 500_000
 
 
-def _halves(words: Column, count: Column) -> Column:
+def _contents(docs: DataFrame) -> DataFrame:
+    """One row per line, with its place; words stand apart by single blanks."""
+    blank_runs = r"[\x09\x0B-\x0D][\x20\x09\x0B-\x0D]*|\x20[\x20\x09\x0B-\x0D]+"
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.regexp_replace("text", blank_runs, " ").alias("text"))
+    lines = hashed.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    return lines.withColumn("content", F.trim("content"))
+
+
+def _halves(line: Column, count: Column) -> Column:
     """Hashes of the line's first and last words, in the lengths that a near copy may share."""
     keys = []
     for half in (F.floor(count / 2), F.floor((count - 1) / 2)):
         half = half.cast("int")
-        keys.append(F.xxhash64(F.lit("first"), half, F.slice(words, F.lit(1), half)))
-        keys.append(F.xxhash64(F.lit("last"), half, F.slice(words, count - half + 1, half)))
+        keys.append(F.xxhash64(F.lit("first"), half, F.call_function("substring_index", line, F.lit(" "), half)))
+        keys.append(F.xxhash64(F.lit("last"), half, F.call_function("substring_index", line, F.lit(" "), -half)))
     return F.array_distinct(F.array(*keys))
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per line of at least ``min_words`` words, with its place and the hashes of its words."""
-    place = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    words = F.transform(words_of(F.col("content")), lambda word: F.xxhash64(word))
-    return place.select("doc_id", "text_hash", "line", words.alias("words")).where(F.size("words") >= min_words)
-
-
 def _place() -> Column:
     """Where a line stands; documents come in order of ``doc_id``, those without one last."""
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "line")
 
 
 def _keys_with_gaps(lines: DataFrame) -> DataFrame:
-    """``(key, place)`` for each line and each of its places, left out or gaping.
+    """``(key, number)`` for each line and each of its places, left out or gaping.
 
     A key combines a hash of every other word and its position, by exclusive
     or, so running totals give all keys of a line in one pass.
@@ -55,17 +56,19 @@ def _keys_with_gaps(lines: DataFrame) -> DataFrame:
     total = lambda shift: F.aggregate(
         F.transform("words", lambda word, i: F.xxhash64(word, i - shift)), F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)
     )
-    exploded = lines.select(
-        "place", F.size("words").alias("n"), total(0).alias("whole"), total(1).alias("moved"), F.posexplode("words").alias("i", "word")
-    ).withColumns({"here": F.xxhash64("word", F.col("i")), "back": F.xxhash64("word", F.col("i") - 1)})
-    so_far = "over (partition by place order by i rows between unbounded preceding and current row)"
+    # The totals come before the explosion: beside it they would be computed for every word.
+    totals = lines.select("number", "words", F.size("words").alias("n"), total(0).alias("whole"), total(1).alias("moved"))
+    exploded = totals.select("number", "n", "whole", "moved", F.posexplode("words").alias("i", "word")).select(
+        "number", "n", "whole", "moved", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("back")
+    )
+    so_far = "over (partition by number order by i rows between unbounded preceding and current row)"
     keys = exploded.select(
-        "place", "n", "i", "whole", F.expr(f"bit_xor(here) {so_far} ^ here ^ moved ^ bit_xor(back) {so_far}").alias("rest")
+        "number", "n", "i", "whole", F.expr(f"bit_xor(here) {so_far} ^ here ^ moved ^ bit_xor(back) {so_far}").alias("rest")
     )
     left_out = F.xxhash64("rest", "i", F.col("n") - 1)
     gap = F.xxhash64("whole", "i", "n")
     after_last = F.when(F.col("i") == F.col("n") - 1, F.xxhash64("whole", F.col("i") + 1, "n"))
-    return keys.select("place", F.explode(F.array_compact(F.array(left_out, gap, after_last))).alias("key"))
+    return keys.select("number", F.explode(F.array_compact(F.array(left_out, gap, after_last))).alias("key"))
 
 
 def _within_one_word(one: Column, other: Column) -> Column:
@@ -80,7 +83,7 @@ def _within_one_word(one: Column, other: Column) -> Column:
     return (F.abs(F.size(one) - F.size(other)) <= 1) & let(first_difference.cast("int"), rest_equal)
 
 
-def _near_copies(spark: SparkSession, docs: DataFrame, distinct: DataFrame, min_words: int, path: str) -> DataFrame:
+def _near_copies(spark: SparkSession, docs: DataFrame, distinct: DataFrame, path: str) -> DataFrame:
     """The first places of distinct lines that are one edit from an earlier line."""
     halves = distinct.select("place", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
@@ -88,16 +91,19 @@ def _near_copies(spark: SparkSession, docs: DataFrame, distinct: DataFrame, min_
     candidates = spark.read.parquet(f"{path}/candidates").select("place.*")
     wanted = bounded_broadcast(candidates.select(*[F.col(c).alias(f"wanted_{c}") for c in candidates.columns]), BROADCAST_LINES)
     same = [F.col(c).eqNullSafe(F.col(f"wanted_{c}")) for c in ("doc_id", "text_hash", "line")]
-    lines = _lines(docs, min_words).join(wanted, same[0] & same[1] & same[2], "left_semi")
-    lines.select(_place().alias("place"), "words").dropDuplicates(["place"]).write.parquet(f"{path}/spelled")
+    found = _contents(docs).join(wanted, same[0] & same[1] & same[2], "left_semi").select(_place().alias("place"), "content")
+    spelled = found.dropDuplicates(["place"]).withColumn("words", F.transform(words_of(F.col("content")), lambda word: F.xxhash64(word)))
+    # Sorted over all tasks, lines get numbers in the order of their places.
+    numbered = spelled.repartitionByRange("place").sortWithinPartitions("place")
+    numbered.select(F.monotonically_increasing_id().alias("number"), "place", "words").write.parquet(f"{path}/spelled")
     lines = spark.read.parquet(f"{path}/spelled")
 
     keys = _keys_with_gaps(lines)
-    groups = keys.groupBy("key").agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
-    groups = groups.where("earliest <> latest").select("key", "earliest")
-    pairs = keys.join(groups, "key").where("earliest < place").groupBy("place").agg(F.min("earliest").alias("earliest"))
-    earlier = lines.select(F.col("place").alias("earliest"), F.col("words").alias("earlier_words"))
-    return pairs.join(lines, "place").join(earlier, "earliest").where(_within_one_word(F.col("words"), F.col("earlier_words"))).select("place")
+    groups = keys.groupBy("key").agg(F.min("number").alias("earliest"), F.max("number").alias("latest"))
+    groups = groups.where("earliest < latest").select("key", "earliest")
+    pairs = keys.join(groups, "key").where("earliest < number").groupBy("number").agg(F.min("earliest").alias("earliest"))
+    earlier = lines.select(F.col("number").alias("earliest"), F.col("words").alias("earlier_words"))
+    return pairs.join(lines, "number").join(earlier, "earliest").where(_within_one_word(F.col("words"), F.col("earlier_words"))).select("place")
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = 5) -> DataFrame:
@@ -112,16 +118,17 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = 5) ->
     empty texts have no lines.
     """
     path = workspace(spark, "line-dedup")
-    words, count = F.col("words"), F.size("words")
-    _lines(docs, min_words).select(
-        "doc_id", "text_hash", "line", F.xxhash64(words).alias("print"), F.xxhash64(F.lit(1), words).alias("print2"), _halves(words, count).alias("halves")
+    line = F.col("content")
+    counted = _contents(docs).withColumn("count", F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
+    counted.where(F.col("count") >= min_words).select(
+        "doc_id", "text_hash", "line", F.xxhash64(line).alias("print"), F.xxhash64(F.lit(1), line).alias("print2"), _halves(line, F.col("count")).alias("halves")
     ).write.parquet(f"{path}/lines")
     lines = spark.read.parquet(f"{path}/lines")
     lines.groupBy("print", "print2").agg(
         F.min(_place()).alias("place"), F.max(_place()).alias("last"), F.first("halves").alias("halves")
     ).write.parquet(f"{path}/distinct")
     distinct = spark.read.parquet(f"{path}/distinct")
-    near = _near_copies(spark, docs, distinct, min_words, path).withColumn("near", F.lit(True))
+    near = _near_copies(spark, docs, distinct, path).withColumn("near", F.lit(True))
     decided = (
         distinct.join(near, "place", "left")
         .where("near or place <> last")
