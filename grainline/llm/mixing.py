@@ -17,7 +17,7 @@ from grainline.llm.text import words_of
 from grainline.session import workspace
 
 # Documents of a source that are drawn together; larger sources are split.
-STRATUM_DOCUMENTS = 50_000
+STRATUM_DOCUMENTS = 4_000
 
 
 def _ranked_sources(spark: SparkSession, totals: DataFrame, path: str) -> DataFrame:
