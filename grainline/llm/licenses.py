@@ -7,6 +7,9 @@ similar size, so each passage meets only the templates of fitting size.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,8 @@ LICENSE_NAMES = {
     "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
     "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
 }
+# Words that most texts have; they say least about a licence.
+FREQUENT_WORDS = set("the by of to and is in a or this for with be that you not 0 1 2 3 4".split())
 SENTENCES = ["Licensed under {}", "Released under {}", "This work is licensed under {}", "Distributed under the terms of {}"]
 
 # Longer notices, as they stand at the head of files.
@@ -89,6 +94,34 @@ def word_pairs(text: Column) -> Column:
     return F.array_distinct(let(words, pairs))
 
 
+def anchor_words(templates: list[str], least_dice: float = LEAST_DICE) -> list[str]:
+    """Words of which every text with a passage like one of the templates has at least one.
+
+    To reach the bound, a passage shares a certain part of a template's word
+    pairs. Words that lie in more pairs than may be missing cannot all be
+    absent. Long words are taken first, as they are rare elsewhere.
+    """
+    anchors: set[str] = set()
+    for template in templates:
+        words = re.findall(r"[^\W_]+", template.lower())
+        pairs = set(zip(words, words[1:]))
+        may_miss = len(pairs) * (1 - least_dice / (2 - least_dice)) + 1e-9
+        for word in sorted(set(words), key=lambda word: (word in FREQUENT_WORDS, word not in anchors, -len(word), word)):
+            if sum(bool({*pair} & anchors) for pair in pairs) > may_miss:
+                break
+            anchors.add(word)
+    return sorted(anchors)
+
+
+def _has_any(lower: Column, words: list[str]) -> Column:
+    """Whether a lower-case text has one of the words; long ones may be parts of others, short ones stand alone."""
+    long = [word for word in words if len(word) > 4]
+    long = [word for word in long if not any(other != word and other in word for other in long)]
+    short = "|".join(word for word in words if len(word) <= 4)
+    alone = [lower.rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{short})(?![\p{{L}}\p{{N}}])")] if short else []
+    return reduce(Column.__or__, [*[lower.contains(word) for word in long], *alone], F.lit(False))
+
+
 def _passages(text: Column) -> Column:
     """Sentences, lines and paragraphs: a notice can be any of them, and the last may be the whole text."""
     lines = F.split(text, "\n")
@@ -115,7 +148,10 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least_dice: float = LEA
         .distinct()
         .withColumn("fitting", F.explode(fits))
     )
-    passages = docs.select("doc_id", F.explode(_passages(F.col("text"))).alias("passage")).withColumn("pairs", word_pairs(F.col("passage")))
+    anchors = anchor_words([row["template"] for row in templates.select("template").collect()], least_dice)
+    lower = docs.select("doc_id", "text", F.lower("text").alias("lower"))
+    stating = lower.where(_has_any(F.col("lower"), anchors))
+    passages = stating.select("doc_id", F.explode(_passages(F.col("text"))).alias("passage")).withColumn("pairs", word_pairs(F.col("passage")))
     dice = 2 * F.size(F.array_intersect("pairs", "template_pairs")) / (size + F.size("template_pairs"))
     likest = (
         passages.join(F.broadcast(by_size), size == F.col("fitting"))
