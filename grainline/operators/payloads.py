@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from grainline.functions.time import SOURCE_TIMESTAMP_FORMAT, is_source_timestamp
 from grainline.operators.joins import bounded_broadcast
@@ -36,24 +36,45 @@ from grainline.schemas import (
 PAYLOAD_KEY = [*SLICE_KEY, "fetched_at"]
 STATUSES = ["malformed_json", "undeclared_key", "bad_timestamp", "bad_number", "empty", "ok"]
 
-# Largest magnitude a double may have and still convert to BIGINT exactly enough.
-_BIGINT_LIMIT = 9.2e18
 _NUMBER_KEYS = [k for k in WIRE_KEYS if k != WIRE_TIMESTAMP_KEY]
+_BIGINT_MIN, _BIGINT_MAX = -(2**63), 2**63 - 1
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _wrapped(body: Column) -> Column:
+    """The body as the only field of an object: a parser reads it to its end, or fails."""
+    return F.concat(F.lit('{"a":'), body, F.lit("}"))
+
+
+def _array_of(body: Column, element: StructType | StringType) -> Column:
+    """The body's array, with its elements read as ``element``; null when the body is no array."""
+    return F.from_json(_wrapped(body), StructType([StructField("a", ArrayType(element))]), _STRICT_JSON)["a"]
 
 
 def _objects(body: Column) -> Column:
-    """The body's array elements as JSON text; null when the body is not a JSON array."""
-    return F.from_json(body, "array<string>")
+    """The body's elements as JSON text; null unless the body is one complete JSON array.
+
+    In an object the body must be the only field, and in a list the only
+    element, so that nothing can follow the array.
+    """
+    alone = F.size(F.json_object_keys(_wrapped(body))) == 1
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT_JSON)
+    return F.when(alone & (F.size(listed) == 1), _array_of(body, StringType()))
 
 
 def _text_records(body: Column) -> Column:
     """Each object's wire values as their JSON text."""
-    return F.from_json(body, ArrayType(WIRE_TEXT))
+    return _array_of(body, WIRE_TEXT)
 
 
 def _typed_records(body: Column) -> Column:
     """Each object's wire values typed; a value of the wrong JSON type becomes null."""
-    return F.from_json(body, ArrayType(WIRE_TYPED), {"allowNonNumericNumbers": "false"})
+    return _array_of(body, WIRE_TYPED)
+
+
+def _exact(number: Column) -> Column:
+    """A JSON number's text as a decimal, which keeps every digit of a 64-bit integer."""
+    return number.try_cast("decimal(38,6)")
 
 
 def classify(payloads: DataFrame) -> DataFrame:
@@ -62,12 +83,7 @@ def classify(payloads: DataFrame) -> DataFrame:
     objs = _objects(body)
     allowed = F.array(*[F.lit(k) for k in WIRE_KEYS])
     not_object = F.exists(objs, lambda e: e.isNull() | F.json_object_keys(e).isNull())
-    malformed = (
-        objs.isNull()
-        | ~F.rtrim(body).endswith("]")
-        | ~F.ltrim(body).startswith("[")
-        | F.coalesce(not_object, F.lit(True))
-    )
+    malformed = objs.isNull() | F.coalesce(not_object, F.lit(True))
     undeclared = F.exists(
         objs, lambda e: F.exists(F.json_object_keys(e), lambda k: ~F.array_contains(allowed, k))
     )
@@ -83,7 +99,8 @@ def classify(payloads: DataFrame) -> DataFrame:
         tests = []
         for k in _NUMBER_KEYS:
             raw, val = z["text"][k], z["typed"][k]
-            tests.append(raw.isNotNull() & (val.isNull() | (F.abs(val) >= F.lit(_BIGINT_LIMIT))))
+            fits = _exact(raw).between(F.lit(_BIGINT_MIN), F.lit(_BIGINT_MAX))
+            tests.append(raw.isNotNull() & (val.isNull() | ~F.coalesce(fits, F.lit(False))))
         out = tests[0]
         for t in tests[1:]:
             out = out | t
@@ -147,14 +164,14 @@ def records_of(classified: DataFrame, release: Column | None = None) -> DataFram
     exploded = ok.select(
         *SLICE_KEY,
         *(["_release"] if release is not None else []),
-        F.explode(_typed_records(F.col("body"))).alias("r"),
+        F.explode(_text_records(F.col("body"))).alias("r"),
     )
     cols = []
     for wire, column in WIRE_TO_COLUMN.items():
         if wire == WIRE_TIMESTAMP_KEY:
             value = F.to_timestamp_ntz(F.col(f"r.{wire}"), F.lit(SOURCE_TIMESTAMP_FORMAT))
         else:
-            value = F.col(f"r.{wire}").cast("bigint")
+            value = _exact(F.col(f"r.{wire}")).cast("bigint")
         cols.append(value.alias(column))
     out = exploded.select(
         *cols,

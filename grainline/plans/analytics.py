@@ -17,8 +17,6 @@ from grainline.operators import releases as R
 from grainline.operators.enrich import resolve_units
 from grainline.operators.rollup import tons_rows
 from grainline.plans.models import (
-    CATEGORY_WEEK_TONS_SQL,
-    FACT_IN_TONS_SQL,
     category_week_tons_of,
     fact_of,
 )
@@ -363,21 +361,6 @@ def approx_top_destinations(spark: SparkSession, folder: str, share: float = 0.0
     )
 
 
-MIXED_UNIT_SLICES_SQL = """
-with r as (
-    select e.commodity_code, e.market_year, lower(coalesce(u.unit_names, 'No Unit Name')) as unit_name
-    from export_weeks e
-    left join commodities c on e.commodity_code = c.commodity_code
-    left join units u on e.unit_id = u.unit_id or (c.unit_id = u.unit_id and e.unit_id is null)
-    where e.commodity_code is not null
-), p as (
-    select commodity_code, market_year, unit_name, count(*) as n from r group by all
-)
-select commodity_code, market_year, count(*) as unit_names, sum(n) as rows,
-    arg_min(unit_name, (-n, unit_name)) as main_unit
-from p group by all having count(*) > 1
-"""
-
 STORE_RECONCILIATION_SQL = """
 with m as (select distinct commodity_code, market_year from release_dates
            where commodity_code is not null and market_year is not null),
@@ -510,27 +493,6 @@ from t left join top
   on t.commodity_code is not distinct from top.commodity_code and t.market_year = top.market_year
 """
 
-TOP_DESTINATIONS_SQL = """
-with g as (
-    select category, cast(year(week_ending_date) as integer) as reporting_year, country_name,
-        sum(weekly_tons) as tons
-    from (__TONS__) t group by all having sum(weekly_tons) is not null
-)
-select category, reporting_year, rank, country_name, tons from (
-    select *, cast(row_number() over (partition by category, reporting_year
-        order by tons desc, country_name asc) as integer) as rank
-    from g
-) where rank <= 5
-"""
-
-CATEGORY_YTD_TONS_SQL = """
-select category, week_ending_date, weekly_tons,
-    sum(coalesce(weekly_tons, 0)) over (partition by category, year(week_ending_date)
-        order by week_ending_date range between unbounded preceding and current row) as ytd_tons
-from (__WEEK_TONS__) w
-"""
-TOP_DESTINATIONS_SQL = TOP_DESTINATIONS_SQL.replace("__TONS__", FACT_IN_TONS_SQL)
-CATEGORY_YTD_TONS_SQL = CATEGORY_YTD_TONS_SQL.replace("__WEEK_TONS__", CATEGORY_WEEK_TONS_SQL)
 
 ACCUMULATED_RUNNING_CHECK_SQL = """
 with cur as (

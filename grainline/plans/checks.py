@@ -318,19 +318,6 @@ where e.commodity_code is not null
 group by all
 """
 
-UNIT_WEIGHT_AUDIT_SQL = """
-with r as (
-    select lower(coalesce(u.unit_names, 'No Unit Name')) as unit_name
-    from export_weeks e
-    left join commodities c on e.commodity_code = c.commodity_code
-    left join units u on e.unit_id = u.unit_id or (c.unit_id = u.unit_id and e.unit_id is null)
-)
-select unit_name, count(*) as rows,
-    (unit_name like '%pound%' or unit_name like '%ton%') as is_weight,
-    unit_name like '%pound%' as is_pound
-from r group by all
-"""
-
 SEED_CHECK_SQL = """
 select 'null_code' as "check", cast(null as bigint) as commodity_code, count(*) as rows
 from commodity_categories where commodity_code is null having count(*) > 0

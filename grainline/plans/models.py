@@ -6,9 +6,6 @@ functions named like the tables (``category_week(spark, folder)``) read the
 stored tables of ``folder`` and, where the table is published, write it as a
 new clustered version under the session's checkpoint root before returning
 what was written.
-
-The ``*_SQL`` constants state the same results in portable SQL over views of
-the stored tables; the tests compare both.
 """
 
 from __future__ import annotations
@@ -312,152 +309,3 @@ def country_year_tons(spark: SparkSession, folder: str) -> DataFrame:
 def test_run_limit(spark: SparkSession, folder: str, is_test_run: bool = True) -> DataFrame:
     """The staging view capped to its first 100 rows in key order when testing."""
     return limit_for_test_run(enriched_of(Tables(spark, folder)), is_test_run)
-
-
-# --- the same results in SQL ---------------------------------------------------
-
-_MEASURE_SQL = ",\n    ".join(
-    f"e.{m}"
-    for m in [
-        "weekly_exports",
-        "accumulated_exports",
-        "outstanding_sales",
-        "gross_new_sales",
-        "current_my_net_sales",
-        "current_my_total_commitment",
-        "next_my_outstanding_sales",
-        "next_my_net_sales",
-    ]
-)
-
-def _enriched_sql(extra: str = "", source: str = "export_weeks") -> str:
-    return f"""
-select
-    e.commodity_code,
-    coalesce(c.commodity_name, 'No Commodity Name') as commodity_name,
-    e.country_code,
-    coalesce(k.country_description, 'No Country Name') as country_name,
-    r.region_id,
-    coalesce(r.region_name, 'No region Name') as region_name,
-    {_MEASURE_SQL},
-    e.week_ending_date,
-    e.unit_id,
-    lower(coalesce(u.unit_names, 'No Unit Name')) as unit_name{extra}
-from {source} e
-left join commodities c on e.commodity_code = c.commodity_code
-left join countries k on e.country_code = k.country_code
-left join regions r on k.region_id = r.region_id
-left join units u
-    on e.unit_id = u.unit_id
-    or (c.unit_id = u.unit_id and e.unit_id is null)
-"""
-
-
-def fact_sql(extra: str = "", source: str = "export_weeks") -> str:
-    """The fact table in SQL over ``source`` (a table name or a parenthesised query)."""
-    return f"""
-select s.*, g.category, g.category_total_marker
-from ({_enriched_sql(extra, source)}) s
-join commodity_categories g on s.commodity_code = g.commodity_code
-"""
-
-
-ENRICHED_EXPORTS_SQL = _enriched_sql()
-EXPORT_FACT_SQL = fact_sql()
-
-
-def _rollup_sql(
-    keys: str, measures: dict[str, str], label: str, weight_only: bool, extra: str = ""
-) -> str:
-    weight = "and (unit_name like '%pound%' or unit_name like '%ton%')" if weight_only else ""
-    sums = ",\n        ".join(f"sum({src}) as {out}" for out, src in measures.items())
-    conv = ",\n    ".join(
-        f"case when unit_name like '%pound%' then cast({out} as double) * 0.0004535924::double "
-        f"else cast({out} as double) end as {out}"
-        for out in measures
-    )
-    key_names = ", ".join(k.split(" as ")[-1].strip() for k in keys.split(","))
-    return f"""
-select
-    {key_names},
-    case when unit_name like '%pound%' then '{label}' else unit_name end as unit_name,
-    {conv}
-from (
-    select {keys}, unit_name,
-        {sums}
-    from ({fact_sql(extra)}) f
-    where category_total_marker is null {weight}
-    group by all
-) g
-"""
-
-
-_YEAR = "cast(year(week_ending_date) as integer) as reporting_year"
-
-CATEGORY_WEEK_SQL = _rollup_sql("category, week_ending_date", SALES, "Metric Tons", False)
-CATEGORY_YEAR_SQL = _rollup_sql(f"category, {_YEAR}", YEARLY_SALES, "metric tons", True)
-COUNTRY_YEAR_SQL = _rollup_sql(f"country_name, {_YEAR}", YEARLY_SALES, "metric tons", True)
-REGION_YEAR_SQL = _rollup_sql(f"region_name, {_YEAR}", YEARLY_SALES, "metric tons", True)
-COMMODITY_YEAR_SQL = _rollup_sql(
-    f"commodity_code, commodity_name, {_YEAR}", YEARLY_SALES, "metric tons", True
-)
-COMMODITY_COUNTRY_YEAR_SQL = _rollup_sql(
-    f"commodity_code, commodity_name, country_name, {_YEAR}", YEARLY_SALES, "metric tons", True
-)
-CATEGORY_YEAR_SALES_SQL = _rollup_sql(f"category, {_YEAR}", NET_SALES, "metric tons", True)
-COUNTRY_WEEK_SQL = _rollup_sql("country_name, week_ending_date", SALES, "Metric Tons", False)
-COMMODITY_WEEK_SQL = _rollup_sql(
-    "commodity_code, commodity_name, week_ending_date", SALES, "Metric Tons", False
-)
-
-CATEGORY_MARKET_YEAR_SQL = _rollup_sql(
-    "category, market_year", YEARLY_SALES, "metric tons", True, extra=", e.market_year"
-)
-
-COMMODITY_MARKET_YEAR_SQL = _rollup_sql(
-    "commodity_code, commodity_name, market_year", YEARLY_SALES, "metric tons", True,
-    extra=", e.market_year",
-)
-REGION_WEEK_SQL = _rollup_sql("region_name, week_ending_date", SALES, "Metric Tons", False)
-
-FACT_IN_TONS_SQL = f"""
-select commodity_code, country_code, country_name, week_ending_date, category,
-    case when unit_name like '%pound%' then 'metric tons' else unit_name end as unit_name,
-    case when unit_name like '%pound%' then cast(weekly_exports as double) * 0.0004535924::double
-         else cast(weekly_exports as double) end as weekly_tons,
-    case when unit_name like '%pound%' then cast(gross_new_sales as double) * 0.0004535924::double
-         else cast(gross_new_sales as double) end as gross_new_sales_tons,
-    case when unit_name like '%pound%' then cast(outstanding_sales as double) * 0.0004535924::double
-         else cast(outstanding_sales as double) end as outstanding_sales_tons
-from ({EXPORT_FACT_SQL}) f
-where category_total_marker is null
-  and (unit_name like '%pound%' or unit_name like '%ton%')
-"""
-
-CATEGORY_WEEK_TONS_SQL = f"""
-select category, week_ending_date, sum(weekly_tons) as weekly_tons,
-    sum(gross_new_sales_tons) as gross_new_sales_tons,
-    sum(outstanding_sales_tons) as outstanding_sales_tons
-from ({FACT_IN_TONS_SQL}) t
-group by all
-"""
-
-COUNTRY_YEAR_TONS_SQL = f"""
-select country_name, cast(year(week_ending_date) as integer) as reporting_year,
-    sum(weekly_tons) as weekly_tons,
-    sum(gross_new_sales_tons) as gross_new_sales_tons,
-    sum(outstanding_sales_tons) as outstanding_sales_tons
-from ({FACT_IN_TONS_SQL}) t
-group by all
-"""
-
-TEST_RUN_LIMIT_SQL = f"""
-select * from ({ENRICHED_EXPORTS_SQL}) s
-order by commodity_code nulls first, country_code nulls first, week_ending_date nulls first,
-    unit_id nulls first, commodity_name nulls first, country_name nulls first,
-    region_id nulls first, region_name nulls first, weekly_exports nulls first,
-    accumulated_exports nulls first, outstanding_sales nulls first, gross_new_sales nulls first,
-    current_my_net_sales nulls first, current_my_total_commitment nulls first,
-    next_my_outstanding_sales nulls first, next_my_net_sales nulls first, unit_name nulls first
-limit 100
-"""

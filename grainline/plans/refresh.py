@@ -24,7 +24,6 @@ from grainline.operators.enrich import categorize, enrich_exports
 from grainline.plans import models as M
 from grainline.plans.checks import not_null_check_of
 from grainline.plans.ingest import (
-    REFRESHED_STORE_SQL,
     RefreshState,
     _deployment,
     refresh_lookups_into,
@@ -81,6 +80,3 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the full refresh on a fresh deployment seeded from the folder; returns the stored fact."""
     state, tables = _deployment(spark, folder, "full_refresh")
     return run_full_refresh(spark, state, tables)
-
-
-FULL_REFRESH_SQL = M.fact_sql(source=f"({REFRESHED_STORE_SQL})")
