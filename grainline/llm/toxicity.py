@@ -26,7 +26,11 @@ from grainline.llm.text import ship_by_value
 STEM_LENGTHS = (4, 5, 6, 7)
 # Documents' worth of prior evidence that a token is as common among toxic as among clean documents.
 PRIOR_DOCUMENTS = 20.0
-# What a word without a score takes from a passage.
+# Least log-odds of a token that counts: in large corpora tokens that are
+# hardly more common in toxic documents are also sure to be so.
+LEAST_LOG_ODDS = 1.9
+# What a word without a score takes from a passage, at least; more where clean
+# text has so many scores that their sum would go on rising.
 GAP_COST = 0.02
 # A text is searched as if it had so many words at least.
 LEAST_WORDS = 20
@@ -102,15 +106,15 @@ def _token_counts(batches):
 class ToxicityModel:
     """Token scores and the extreme-value rate, learnt from labelled documents."""
 
-    def __init__(self, tokens: dict[str, tuple[float, float]], rate: float, toxic_share: float):
-        self.tokens, self.rate, self.toxic_share = tokens, rate, toxic_share
+    def __init__(self, tokens: dict[str, tuple[float, float]], rate: float, gap_cost: float, toxic_share: float):
+        self.tokens, self.rate, self.gap_cost, self.toxic_share = tokens, rate, gap_cost, toxic_share
 
     def judge(self, text: str | None, scores: WordScores) -> tuple[float, int, list[tuple[int, int, float]]]:
         """The probability of being toxic, the number of words, and the passages that chance would not explain."""
         words = words_in(text)
         scored = [(i, score) for i, score in enumerate([scores[word] for word in words]) if score]
         expected = math.log(max(len(words), LEAST_WORDS))
-        rarity = [(first, end - first, self.rate * score - expected) for first, end, score in maximal_segments(scored, GAP_COST)]
+        rarity = [(first, end - first, self.rate * score - expected) for first, end, score in maximal_segments(scored, self.gap_cost)]
         passages = [p for p in rarity if p[2] > 0]
         evidence = sum(p[2] for p in passages) if passages else max((p[2] for p in rarity), default=-expected)
         odds = math.log(self.toxic_share / (1 - self.toxic_share)) + evidence
@@ -157,7 +161,7 @@ def fit(
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     share = (toxic + 0.5) / (toxic + clean + 5)
     if not toxic or not clean:
-        return ToxicityModel({}, 1.0, share)
+        return ToxicityModel({}, 1.0, GAP_COST, share)
 
     counts = training.mapInPandas(_token_counts, "token string, toxic int, documents long").groupBy("token").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("documents")).otherwise(0)).alias("t"),
@@ -170,16 +174,16 @@ def fit(
     best = (
         counts.where("t > 1").withColumn("prior", prior).withColumns({"score": log_odds, "error": F.sqrt(1 / in_toxic + 1 / in_clean)})
         .withColumn("z", F.col("score") / F.col("error"))
-        .where(F.col("z") >= least_z)
+        .where((F.col("z") >= least_z) & (F.col("score") >= LEAST_LOG_ODDS))
         .orderBy(F.desc("z"), "token")
         .limit(max_tokens)
     )
     tokens = {row["token"]: (row["z"], row["score"]) for row in best.collect()}
-    return ToxicityModel(tokens, _chance_rate(training.where("toxic = 0"), tokens), share)
+    return ToxicityModel(tokens, *_rate_and_gap_cost(training.where("toxic = 0"), tokens), share)
 
 
-def _chance_rate(clean: DataFrame, tokens: dict[str, tuple[float, float]]) -> float:
-    """The rate at which high scores become rare in clean text.
+def _rate_and_gap_cost(clean: DataFrame, tokens: dict[str, tuple[float, float]]) -> tuple[float, float]:
+    """The rate at which high scores become rare in clean text, and the cost of a word without a score.
 
     It is the positive solution of ``sum(p(s) * exp(rate * s)) = 1`` over the
     scores s of single words, including the cost of a word without one.
@@ -194,15 +198,17 @@ def _chance_rate(clean: DataFrame, tokens: dict[str, tuple[float, float]]) -> fl
 
     rows = clean.select("text").mapInPandas(histogram, "score double, words long").groupBy("score").agg(F.sum("words").alias("words")).collect()
     total = sum(row["words"] for row in rows) or 1
-    chances = [(row["score"] or -GAP_COST, row["words"] / total) for row in rows]
-    if not any(score > 0 for score, _ in chances) or sum(score * chance for score, chance in chances) >= 0:
-        return 1.0
+    scored = {row["score"]: row["words"] / total for row in rows if row["score"]}
+    if not scored:
+        return 1.0, GAP_COST
+    gap_cost = max(GAP_COST, 2 * sum(score * chance for score, chance in scored.items()))
+    chances = [*scored.items(), (-gap_cost, 1 - sum(scored.values()))]
     low, high = 0.0, 5.0
     for _ in range(60):
         rate = (low + high) / 2
         above = sum(chance * math.exp(rate * score) for score, chance in chances) > 1
         low, high = (low, rate) if above else (rate, high)
-    return low
+    return low, gap_cost
 
 
 ship_by_value(__name__)
