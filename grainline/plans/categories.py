@@ -51,7 +51,7 @@ def read_seed(spark: SparkSession, path: str) -> DataFrame:
     Columns are bound by name, not position, so a reordered file still reads
     correctly; an empty marker reads as null.
     """
-    raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS, multiLine="true").csv(path)
     return raw.select(
         F.col("commodity_code").cast("bigint").alias("commodity_code"),
         F.col("commodity_name").cast("string").alias("commodity_name"),

@@ -38,6 +38,8 @@ CSV_OPTIONS = {
     "timestampNTZFormat": SOURCE_TIMESTAMP_FORMAT,
     "nullValue": "",
     "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
