@@ -48,7 +48,17 @@ PATTERNS = {
     f"name {script} {gender}": rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(names)})(?: \p{{Lu}}[\p{{L}}'’-]+)+"
     for (script, gender), names in GIVEN_NAMES.items()
 }
-_ANY = "|".join(PATTERNS.values())
+
+
+def _any_pattern() -> str:
+    """All patterns in one. What a kind can begin with is looked at first, so most words are passed over at once."""
+    numbers = [PATTERNS[kind] for kind in ("ip", "card", "phone", "ssn")]
+    capitals = [pattern for kind, pattern in PATTERNS.items() if kind == "iban" or kind.startswith("name")]
+    guarded = rf"{PATTERNS['email']}|(?=[\d+(])(?:{'|'.join(numbers)})|(?=\p{{Lu}})(?:{'|'.join(capitals)})"
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{guarded})"
+
+
+_ANY = _any_pattern()
 MAX_DRAWS = 60
 
 
@@ -168,5 +178,5 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> Dat
         "written.kind", F.array().cast("array<string>"), lambda kinds, kind: F.array_append(kinds, F.substring_index(kind, " ", 1))
     )
     changed = personal.join(by_row, "row").select("doc_id", joined.alias("text"), counts.alias("replaced"))
-    clean = found.where("found is null or size(found) = 0").select("doc_id", "text", F.array().cast("array<string>").alias("replaced"))
+    clean = found.where(F.coalesce(F.size("found"), F.lit(0)) <= 0).select("doc_id", "text", F.array().cast("array<string>").alias("replaced"))
     return clean.unionByName(changed)
