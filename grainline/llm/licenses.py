@@ -8,7 +8,6 @@ similar size, so each passage meets only the templates of fitting size.
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,12 +113,8 @@ def anchor_words(templates: list[str], least_dice: float = LEAST_DICE) -> list[s
 
 
 def _has_any(lower: Column, words: list[str]) -> Column:
-    """Whether a lower-case text has one of the words; long ones may be parts of others, short ones stand alone."""
-    long = [word for word in words if len(word) > 4]
-    long = [word for word in long if not any(other != word and other in word for other in long)]
-    short = "|".join(word for word in words if len(word) <= 4)
-    alone = [lower.rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{short})(?![\p{{L}}\p{{N}}])")] if short else []
-    return reduce(Column.__or__, [*[lower.contains(word) for word in long], *alone], F.lit(False))
+    """Whether a lower-case text has one of the words, standing alone."""
+    return lower.rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(words)})(?![\p{{L}}\p{{N}}])") if words else F.lit(False)
 
 
 def _passages(text: Column) -> Column:
@@ -149,8 +144,7 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least_dice: float = LEA
         .withColumn("fitting", F.explode(fits))
     )
     anchors = anchor_words([row["template"] for row in templates.select("template").collect()], least_dice)
-    lower = docs.select("doc_id", "text", F.lower("text").alias("lower"))
-    stating = lower.where(_has_any(F.col("lower"), anchors))
+    stating = docs.select("doc_id", "text").where(_has_any(F.lower("text"), anchors))
     passages = stating.select("doc_id", F.explode(_passages(F.col("text"))).alias("passage")).withColumn("pairs", word_pairs(F.col("passage")))
     dice = 2 * F.size(F.array_intersect("pairs", "template_pairs")) / (size + F.size("template_pairs"))
     likest = (

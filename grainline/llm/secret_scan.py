@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainline.llm.text import let, words_of
+from grainline.session import workspace
 
 CANDIDATE_PATTERN = r"[A-Za-z0-9+/_=.~-]{12,}"
 SECRET_WORDS = "token secret password passwd pwd key apikey api_key auth bearer credential credentials login".split()
@@ -90,8 +91,12 @@ def fit(findings: DataFrame, dictionary: list[str], max_findings: int = 20_000)
 
     At most ``max_findings`` are used, chosen by a hash of their id.
     """
+    spark = findings.sparkSession
+    path = f"{workspace(spark, 'secret-forest')}/findings"
+    # Training passes over its rows several times, so they are chosen and written once.
     chosen = findings.where("label in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_findings)
-    training = _assembled(with_features(candidates(chosen.select("doc_id", "text", "label")), dictionary))
+    candidates(chosen.select("doc_id", "text", "label")).write.parquet(path)
+    training = _assembled(with_features(spark.read.parquet(path), dictionary))
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=30, maxDepth=6, seed=1)
     return forest.fit(training.select("features", F.col("label").cast("double").alias("label")))
 
@@ -102,7 +107,10 @@ def scan(docs: DataFrame, findings: DataFrame, least_score: float = 0.5) -> Data
     ``findings`` are labelled examples (see :func:`fit`). Only ``doc_id`` and
     ``text`` of ``docs`` are read; repeated rows are judged each for itself.
     """
-    found = candidates(docs.select("doc_id", "text"))
+    spark = docs.sparkSession
+    path = workspace(spark, "secret-scan")
+    candidates(docs.select("doc_id", "text")).write.parquet(f"{path}/candidates")
+    found = spark.read.parquet(f"{path}/candidates")
     dictionary = common_words(found)
     judged = fit(findings, dictionary).transform(_assembled(with_features(found, dictionary)))
     score = vector_to_array("probability")[1]
