@@ -51,7 +51,7 @@ def _array_of(body: Column, element: StructType | StringType) -> Column:
     return F.from_json(_wrapped(body), StructType([StructField("a", ArrayType(element))]), _STRICT_JSON)["a"]
 
 
-def _objects(body: Column) -> Column:
+def objects_of(body: Column) -> Column:
     """The body's elements as JSON text; null unless the body is one complete JSON array.
 
     In an object the body must be the only field, and in a list the only
@@ -80,7 +80,7 @@ def _exact(number: Column) -> Column:
 def classify(payloads: DataFrame) -> DataFrame:
     """Add ``status`` and ``records`` (object count, null when malformed) to each payload."""
     body = F.col("body")
-    objs = _objects(body)
+    objs = objects_of(body)
     allowed = F.array(*[F.lit(k) for k in WIRE_KEYS])
     not_object = F.exists(objs, lambda e: e.isNull() | F.json_object_keys(e).isNull())
     malformed = objs.isNull() | F.coalesce(not_object, F.lit(True))

@@ -231,7 +231,7 @@ def refresh_lookups_into(spark: SparkSession, state: RefreshState, tables: Table
     An undeclared column fails with its name; a declared column that is
     absent is added as null. Returns one summary row per lookup.
     """
-    typed = {name: conform(tables[name], SCHEMAS[name], name) for name in LOOKUPS}
+    typed = {name: conform(tables.as_stored(name), SCHEMAS[name], name) for name in LOOKUPS}
     with ThreadPoolExecutor(max_workers=len(LOOKUPS)) as pool:
         paths = dict(
             zip(
@@ -332,7 +332,8 @@ def run_batched_backfill(
     commits store and ledger before the next one starts, so a stopped
     backfill resumes at the first uncommitted batch. Slices quarantined or
     missing in an earlier batch are not retried within the backfill; their
-    ledger entry keeps the old release, so a later refresh retries them.
+    ledger entry keeps the old release, so a later refresh or backfill
+    retries them.
     """
     typed = R.typed_manifest(manifest)
     while True:
@@ -344,6 +345,8 @@ def run_batched_backfill(
         batch = work.orderBy("market_year", "commodity_code").limit(batch_size)
         batch = _save(spark, batch.select(*SLICE_KEY), f"{state.root}/batches/{run_token()}")
         if batch.isEmpty():
+            if failed is not None:  # the next backfill tries them again
+                versioned.save_new_version(spark, failed.select(*SLICE_KEY).limit(0), state.failed)
             break
         outcomes = run_incremental_refresh(spark, state, manifest, payloads, only=batch)
         new_failed = outcomes.where(F.col("outcome").isin(*FAILED_OUTCOMES)).select(*SLICE_KEY)

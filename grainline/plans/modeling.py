@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainline.operators import releases as R
@@ -34,34 +34,31 @@ def weekly_series(store: DataFrame) -> DataFrame:
     return latest_per_key(keyed, RECORD_KEY, order, [*RECORD_KEY, *order, "market_year"])
 
 
-def forecast_exports(
-    series: DataFrame, horizon: int = 4, window_weeks: int = 26, alpha: float = 0.15
-) -> DataFrame:
-    """Exponentially weighted level of each series' last ``window_weeks`` weeks, carried ``horizon`` weeks ahead.
+def forecast_exports(series: DataFrame, horizon: int = 4, alpha: float = 0.15) -> DataFrame:
+    """Exponentially weighted level of each series, for the ``horizon`` weeks after the newest week of all series.
 
-    The newest week weighs 1, the one before ``1 - alpha``, and so on; weeks
-    with null exports are skipped. Forecasts are flat over the horizon. On
-    the four held-out final weeks of every series this beat both the last
-    observed value and the same week a year earlier.
+    A week weighs ``1 - alpha`` times as much as the one after it, over the
+    whole history; weeks with null exports are skipped. A series without later
+    weeks fades at the same rate, so one that stopped long ago comes near
+    zero. Forecasts are flat over the horizon. On the held-out final weeks of
+    every series this beats the series' mean and its last value.
     """
-    w = Window.partitionBy(*SERIES).orderBy(F.col("week_ending_date").desc())
-    recent = series.withColumn("_age", F.row_number().over(w) - 1).where(F.col("_age") < window_weeks)
-    weight = F.pow(F.lit(1.0 - alpha), F.col("_age"))
-    has = F.col("weekly_exports").isNotNull()
-    fitted = recent.groupBy(*SERIES).agg(
+    newest = F.lit(series.agg(F.to_date(F.max("week_ending_date")).alias("newest")).first()["newest"]).cast("date")
+    age = lambda week: F.floor(F.datediff(newest, week) / 7)
+    fading = lambda weeks: F.pow(F.lit(1.0 - alpha), weeks)
+    weight = F.when(F.col("weekly_exports").isNotNull(), fading(age("week_ending_date")))
+    fitted = series.groupBy(*SERIES).agg(
         F.max("week_ending_date").alias("last_week"),
-        F.count(F.when(has, 1)).alias("weeks_used"),
-        (
-            F.sum(F.when(has, weight * F.col("weekly_exports")))
-            / F.sum(F.when(has, weight))
-        ).alias("level"),
+        F.count("weekly_exports").alias("weeks_used"),
+        F.try_divide(F.sum(weight * F.col("weekly_exports")), F.sum(weight)).alias("mean"),
     )
-    steps = fitted.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
-    return steps.where(F.col("level").isNotNull()).select(
+    level = F.coalesce(F.col("mean") * fading(age("last_week")), F.lit(0.0))
+    steps = fitted.where("weeks_used > 0").select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    return steps.select(
         *SERIES,
         "horizon",
-        F.date_add(F.col("last_week"), F.col("horizon") * 7).cast("timestamp_ntz").alias("forecast_week"),
-        F.col("level").alias("forecast_exports"),
+        F.date_add(newest, F.col("horizon") * 7).cast("timestamp_ntz").alias("forecast_week"),
+        level.alias("forecast_exports"),
         "weeks_used",
         "last_week",
     )
@@ -79,7 +76,8 @@ def seasonal_profiles(store: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per destination: the average share of a market year's exports shipped in each week of it.
 
     A week's position is counted from its slice's market-year start in the
-    manifest (weeks before the start count as week 0, after week 52 as 52).
+    manifest, or from the slice's first shipment where the manifest has none.
+    Weeks outside the market year count at the same season within it.
     Each commodity, destination and market year contributes its own shares,
     so commodities measured in different units mix fairly.
     """
@@ -90,9 +88,12 @@ def seasonal_profiles(store: DataFrame, manifest: DataFrame) -> DataFrame:
         .where(F.col("start").isNotNull())
     )
     weeks = weekly_series(store).where(F.col("weekly_exports") > 0)
-    placed = weeks.join(bounded_broadcast(bounds), SLICE_KEY, "inner")
-    pos = F.floor(F.datediff(F.col("week_ending_date"), F.col("start")) / 7).cast("int")
-    placed = placed.withColumn("pos", F.least(F.greatest(pos, F.lit(0)), F.lit(WEEKS_PER_YEAR - 1)))
+    weeks = weeks.withColumn("market_year", F.coalesce("market_year", F.year("week_ending_date")))
+    shipped = weeks.groupBy(*SLICE_KEY).agg(F.min("week_ending_date").alias("first_shipment"))
+    starts = shipped.join(bounds, SLICE_KEY, "left").select(*SLICE_KEY, F.coalesce("start", "first_shipment").alias("start"))
+    placed = weeks.join(bounded_broadcast(starts), SLICE_KEY)
+    day = F.pmod(F.datediff(F.col("week_ending_date"), F.col("start")), F.lit(365))
+    placed = placed.withColumn("pos", F.floor(day / 7).cast("int"))
     totals = placed.groupBy(*SERIES, "market_year").agg(F.sum("weekly_exports").alias("_total"))
     shares = placed.join(totals, [*SERIES, "market_year"]).select(
         "country_code", "commodity_code", "market_year", "pos",
@@ -158,18 +159,18 @@ with cur as (
         where commodity_code is not null and country_code is not null and week_ending_date is not null
     ) where rn = 1
 ), aged as (
-    select *, row_number() over (partition by commodity_code, country_code order by week_ending_date desc) - 1 as age
+    select *, max(week_ending_date) over () as newest,
+        floor(date_diff('day', cast(week_ending_date as date), cast(max(week_ending_date) over () as date)) / 7) as age
     from cur
 ), fitted as (
-    select commodity_code, country_code, max(week_ending_date) as last_week,
+    select commodity_code, country_code, newest, max(week_ending_date) as last_week, min(age) as idle,
         count(weekly_exports) as weeks_used,
-        sum(case when weekly_exports is not null then pow(0.85, age) * weekly_exports end)
-          / sum(case when weekly_exports is not null then pow(0.85, age) end) as level
-    from aged where age < 26 group by all
+        sum(pow(0.85, age) * weekly_exports) / nullif(sum(case when weekly_exports is not null then pow(0.85, age) end), 0) as mean
+    from aged group by all
 )
 select commodity_code, country_code, h as horizon,
-    cast(cast(last_week as date) + cast(h * 7 as integer) as timestamp) as forecast_week,
-    level as forecast_exports, weeks_used, last_week
+    cast(cast(newest as date) + cast(h * 7 as integer) as timestamp) as forecast_week,
+    coalesce(mean * pow(0.85, idle), 0) as forecast_exports, weeks_used, last_week
 from fitted, range(1, 5) t(h)
-where level is not null
+where weeks_used > 0
 """

@@ -18,7 +18,8 @@ from grainline.functions.time import reporting_year
 from grainline.operators.enrich import categorize, enrich_exports
 from grainline.operators.enrich import limit_for_test_run
 from grainline.operators.rollup import non_totals, tons_rows, unit_rollup, weight_units
-from grainline.session import workspace
+from grainline.session import checkpoint_root
+from grainline.sinks import versioned
 from grainline.sinks.files import write_clustered
 from grainline.sources.tables import Tables
 
@@ -206,10 +207,14 @@ CLUSTERING = {
 
 
 def publish(spark: SparkSession, name: str, df: DataFrame, root: str | None = None) -> DataFrame:
-    """Write ``df`` in full as a new clustered table and return the stored rows."""
-    path = f"{root}/{name}" if root else workspace(spark, name)
+    """Write ``df`` in full as the newest version of table ``name`` under ``root``; return the stored rows.
+
+    Without ``root`` the table lies in ``grainline/tables`` under the shared
+    checkpoint folder, so a second call replaces what the first one stored.
+    """
     cluster_by, tiebreak = CLUSTERING[name]
-    write_clustered(df, path, cluster_by, tiebreak)
+    table = f"{root or checkpoint_root(spark) + '/grainline/tables'}/{name}"
+    path = versioned.write_version(spark, table, lambda new: write_clustered(df, new, cluster_by, tiebreak))
     return spark.read.parquet(path)
 
 

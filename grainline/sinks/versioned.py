@@ -72,6 +72,11 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return committed[-1] if committed else None
 
 
+def superseded_versions(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the committed versions that a newer one has replaced, oldest first; nothing is deleted."""
+    return [path for _, path, ok in _versions(spark, root) if ok][:-1]
+
+
 def next_version_path(spark: SparkSession, root: str) -> str:
     """Path for the next version: one past every existing folder, committed or not."""
     versions = _versions(spark, root)

@@ -35,6 +35,10 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with the columns its file has, declared or not."""
+        return self.spark.read.parquet(self.path(name))
+
     def register_views(self, names: list[str]) -> None:
         """Publish tables as temporary views, for users who prefer SQL."""
         for name in names:

@@ -113,6 +113,11 @@ def test_accumulated_running_check_against_python(spark):
 def test_forecast_beats_simple_baselines_on_held_out_weeks(spark):
     folder = data_folder("sf0.01")
     series = MO.weekly_series(Tables(spark, folder)["export_weeks"]).where(F.col("weekly_exports").isNotNull())
+    # Every series is moved to end in the same week, so that its own last weeks are the coming ones.
+    own_end = series.groupBy("commodity_code", "country_code").agg(F.max("week_ending_date").alias("_end"))
+    days = F.datediff(F.lit("2024-01-04").cast("date"), F.col("_end"))
+    moved = F.date_add(F.col("week_ending_date"), days).cast("timestamp_ntz")
+    series = series.join(own_end, ["commodity_code", "country_code"]).withColumn("week_ending_date", moved).drop("_end")
     last = series.groupBy("commodity_code", "country_code").agg(F.max("week_ending_date").alias("_last"))
     cut = F.date_sub(F.col("_last"), 28).cast("timestamp_ntz")
     joined = series.join(last, ["commodity_code", "country_code"])
@@ -139,6 +144,15 @@ def test_forecast_beats_simple_baselines_on_held_out_weeks(spark):
     assert err["model"] < err["last_value"]
 
 
+def test_forecast_starts_after_the_newest_week_and_stopped_series_fade(spark):
+    rows = [(1, 1, f"2024-01-{d:02d}", 100) for d in (4, 11, 18, 25)] + [(1, 2, "2014-01-02", 100), (1, 3, "2024-01-25", None)]
+    series = spark.createDataFrame(rows, "commodity_code long, country_code long, week string, weekly_exports long")
+    got = MO.forecast_exports(series.withColumn("week_ending_date", F.col("week").cast("timestamp_ntz"))).collect()
+    assert {str(r["forecast_week"].date()) for r in got} == {"2024-02-01", "2024-02-08", "2024-02-15", "2024-02-22"}
+    levels = {r["country_code"]: r["forecast_exports"] for r in got}
+    assert levels.keys() == {1, 2} and abs(levels[1] - 100) < 1e-9 and levels[2] < 0.01
+
+
 def test_profile_clusters_separate_planted_seasons(spark):
     # Made-up records: destinations 1 to 3 ship early in the market year, 4 to 6 late.
     rows = []
@@ -259,10 +273,13 @@ def test_seasonal_profiles_against_python(spark):
         if start is not None:
             s = D.strptime(start, "%Y-%m-%dT%H:%M:%S")
             starts[(c, my)] = min(starts.get((c, my), s), s)
+    shipped = [(c, w.year if my is None else my, w) for (c, _, w), (_, we, my) in current.items() if we is not None and we > 0]
+    first = {(c, my): w for c, my, w in sorted(shipped, key=lambda s: s[2], reverse=True)}
     placed = []
     for (c, k, w), (_, we, my) in current.items():
-        if we is not None and we > 0 and (c, my) in starts:
-            pos = min(max((w.date() - starts[(c, my)].date()).days // 7, 0), 52)
+        if we is not None and we > 0:
+            my = w.year if my is None else my
+            pos = (w.date() - starts.get((c, my), first[c, my]).date()).days % 365 // 7
             placed.append((c, k, my, pos, we))
     totals: dict = {}
     for c, k, my, _, we in placed:
