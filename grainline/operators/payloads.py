@@ -79,16 +79,16 @@ def _exact(number: Column) -> Column:
 
 def classify(payloads: DataFrame) -> DataFrame:
     """Add ``status`` and ``records`` (object count, null when malformed) to each payload."""
+    # Each form of the body is parsed once, into a column that the tests share.
     body = F.col("body")
-    objs = objects_of(body)
+    parsed = payloads.withColumns({"_objects": objects_of(body), "_text": _text_records(body), "_typed": _typed_records(body)})
+    objs, text, typed = F.col("_objects"), F.col("_text"), F.col("_typed")
     allowed = F.array(*[F.lit(k) for k in WIRE_KEYS])
     not_object = F.exists(objs, lambda e: e.isNull() | F.json_object_keys(e).isNull())
     malformed = objs.isNull() | F.coalesce(not_object, F.lit(True))
     undeclared = F.exists(
         objs, lambda e: F.exists(F.json_object_keys(e), lambda k: ~F.array_contains(allowed, k))
     )
-    text = _text_records(body)
-    typed = _typed_records(body)
     bad_ts = F.exists(
         text,
         lambda r: r[WIRE_TIMESTAMP_KEY].isNotNull()
@@ -116,22 +116,19 @@ def classify(payloads: DataFrame) -> DataFrame:
         .when(F.size(objs) == 0, "empty")
         .otherwise("ok")
     )
-    return payloads.withColumn("status", status).withColumn(
-        "records", F.when(F.col("status") != "malformed_json", F.size(objs).cast("bigint"))
-    )
+    records = F.when(F.col("status") != "malformed_json", F.size(objs).cast("bigint"))
+    return parsed.withColumn("status", status).withColumn("records", records).drop("_objects", "_text", "_typed")
 
 
-def spread(payloads: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Spread payloads over ``tasks`` partitions (default: the cluster's cores) by payload key.
+def spread(payloads: DataFrame) -> DataFrame:
+    """Deal payloads out into partitions of like size in bytes.
 
     Parsing bodies is CPU-bound while payload tables are few rows of large
-    text, often in a single file split; hashing them over all cores before
-    parsing parallelises the JSON work at the cost of shuffling the bodies
-    once. The partition count is explicit so adaptive execution does not
-    coalesce the small shuffle back into one task.
+    text, often in a single file split. Adaptive execution splits and merges
+    the rebalanced partitions by their size, so a task's work stays the same
+    however many payloads there are.
     """
-    n = tasks or payloads.sparkSession.sparkContext.defaultParallelism
-    return payloads.repartition(n, *PAYLOAD_KEY)
+    return payloads.hint("rebalance")
 
 
 def payload_validation_of(payloads: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ and started again ends in the same store and ledger.
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -369,6 +370,8 @@ def flatten_payload_records(spark: SparkSession, payloads: DataFrame, landing: s
     Objects are landed as JSON Lines under ``landing`` together with their
     payload key, and read back with a schema inferred over all of them, so
     undeclared and nested keys surface as columns (``a.b`` for ``{"a": {"b": ...}}``).
+    Keys that differ only in case keep a column each; all but the first of
+    them get a number, as in ``weekendingDate (2)``.
     Bodies that are not JSON arrays, and elements that are not objects, yield nothing.
     """
     objects = payloads.select(
@@ -379,14 +382,25 @@ def flatten_payload_records(spark: SparkSession, payloads: DataFrame, landing: s
         F.concat(F.lit('{"slice":'), key, F.lit(',"record":'), F.col("record"), F.lit("}")).alias("value")
     )
     lines.write.mode("errorifexists").text(landing)
-    landed = spark.read.json(landing)
+    if spark.read.text(landing).isEmpty():
+        return payloads.select(*P.PAYLOAD_KEY).limit(0)
+    # Column names are told apart by case only in a session of this reader's own.
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.caseSensitive", "true")
+    landed = reader.read.json(landing)
     keyed = landed.select(
         F.col("slice.commodity_code").cast("bigint").alias("commodity_code"),
         F.col("slice.market_year").cast("int").alias("market_year"),
         F.to_timestamp_ntz(F.col("slice.fetched_at"), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).alias("fetched_at"),
         "record",
     )
-    return flatten(keyed, "record", keep=P.PAYLOAD_KEY)
+    flat = flatten(keyed, "record", keep=P.PAYLOAD_KEY)
+    seen, names = Counter(), []
+    for name in flat.columns:
+        seen[name.lower()] += 1
+        names.append(name if seen[name.lower()] == 1 else f"{name} ({seen[name.lower()]})")
+    flat.toDF(*names).write.mode("errorifexists").parquet(f"{landing}-flat")
+    return spark.read.parquet(f"{landing}-flat")
 
 
 def json_flatten(spark: SparkSession, folder: str) -> DataFrame:

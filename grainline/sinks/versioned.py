@@ -66,15 +66,20 @@ def _versions(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Paths of all committed versions under ``root``, oldest first."""
+    return [path for _, path, ok in _versions(spark, root) if ok]
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed version under ``root``, or None."""
-    committed = [path for _, path, ok in _versions(spark, root) if ok]
+    committed = committed_versions(spark, root)
     return committed[-1] if committed else None
 
 
 def superseded_versions(spark: SparkSession, root: str) -> list[str]:
     """Paths of the committed versions that a newer one has replaced, oldest first; nothing is deleted."""
-    return [path for _, path, ok in _versions(spark, root) if ok][:-1]
+    return committed_versions(spark, root)[:-1]
 
 
 def next_version_path(spark: SparkSession, root: str) -> str:
