@@ -112,7 +112,8 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = 5) ->
     A line repeats when an earlier line has the same words or is one word
     edit away, whether or not that line itself repeats another. Lines stand in
     order of ``doc_id`` and place in the text. Lines of fewer than
-    ``min_words`` words are left alone: one word of so few is a fifth or more.
+    ``min_words`` words repeat only with the same words: one word of so few is
+    a fifth or more. Blank lines never repeat.
     Only documents with repeated lines are listed, by ``doc_id`` and the hash
     of their text; rows that are equal in both are one document. Null and
     empty texts have no lines.
@@ -120,8 +121,9 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = 5) ->
     path = workspace(spark, "line-dedup")
     line = F.col("content")
     counted = _contents(docs).withColumn("count", F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
-    counted.where(F.col("count") >= min_words).select(
-        "doc_id", "text_hash", "line", F.xxhash64(line).alias("print"), F.xxhash64(F.lit(1), line).alias("print2"), _halves(line, F.col("count")).alias("halves")
+    halves = F.when(F.col("count") >= min_words, _halves(line, F.col("count")))  # short lines have no near copies
+    counted.where(line != "").select(
+        "doc_id", "text_hash", "line", F.xxhash64(line).alias("print"), F.xxhash64(F.lit(1), line).alias("print2"), halves.alias("halves")
     ).write.parquet(f"{path}/lines")
     lines = spark.read.parquet(f"{path}/lines")
     lines.groupBy("print", "print2").agg(

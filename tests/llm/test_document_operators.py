@@ -142,8 +142,8 @@ def test_repeated_lines_match_brute_force(spark, documents):
     expected, seen = {}, []
     for i, text in rows:
         for k, line in enumerate(text.split("\n")):
-            if len(words := line.split()) >= 5:
-                if any(words == s or one_word_apart(words, s) for s in seen):
+            if words := line.split():
+                if any(words == s or min(len(words), len(s)) >= 5 and one_word_apart(words, s) for s in seen):
                     expected.setdefault(i, set()).add(k)
                 seen.append(words)
     got = line_dedup.repeated_lines(spark, documents(rows)).collect()
@@ -152,6 +152,12 @@ def test_repeated_lines_match_brute_force(spark, documents):
     assert all(cleaned[i] == "\n".join(x for k, x in enumerate(t.split("\n")) if k not in expected.get(i, ())) for i, t in rows)
 
 
+def test_short_lines_repeat_exactly(spark, documents):
+    rows = [(1, "All rights reserved.\n\n版权所有不得转载"), (2, "All  rights reserved.\n\nAll rights waived.\n版权所有不得转载\n "), (3, "}\n}")]
+    got = line_dedup.repeated_lines(spark, documents(rows)).collect()
+    assert {r.doc_id: set(r.repeated) for r in got} == {2: {0, 3}, 3: {1}}
+
+
 def test_exact_duplicates(spark, documents):
     rows = [(3, "a  b\n"), (1, "a b "), (2, "a\tb\r"), (4, None), (5, ""), (6, " a b"), (7, "x"), (7, "x"), (None, "x")]
     got = by_id(exact_dedup.duplicate_groups(spark, documents(rows)).drop("text_sha256"))
