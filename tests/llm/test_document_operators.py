@@ -238,6 +238,13 @@ def test_secret_scan_on_held_out_findings(spark):
     assert len(judged) == 100 and sum(r.secret == bool(r.doc_id % 2) for r in judged) >= 97
 
 
+def test_every_secret_of_a_word_is_a_candidate(spark, documents):
+    # Credentials are made up for the test.
+    rows = [(1, '{"access_token":"ghp_16C7e42F292c69","id":"AKIA5EXAMPLE7","note":"x"}'), (2, "a=1;b=0123456789abcdef;c=fedcba9876543210"), (3, "a1" * 90_000)]
+    got = {(r.doc_id, r.candidate) for r in secret_scan.candidates(documents(rows)).collect()}
+    assert {(1, "ghp_16C7e42F292c69"), (1, "AKIA5EXAMPLE7"), (2, "b=0123456789abcdef"), (2, "c=fedcba9876543210"), (3, "a1" * 90_000)} == got
+
+
 @pytest.mark.parametrize("rows", [ODD, []], ids=["odd", "empty"])
 def test_odd_and_empty_tables(spark, documents, rows):
     docs, n = documents(rows), len(rows)
