@@ -245,6 +245,16 @@ def test_every_secret_of_a_word_is_a_candidate(spark, documents):
     assert {(1, "ghp_16C7e42F292c69"), (1, "AKIA5EXAMPLE7"), (2, "b=0123456789abcdef"), (2, "c=fedcba9876543210"), (3, "a1" * 90_000)} == got
 
 
+def test_what_follows_a_secret_word_is_a_candidate(spark, documents):
+    # Credentials are made up for the test.
+    texts = {
+        "password: Tr0ub4dor3 ok": "Tr0ub4dor3", "db_password=p@ss!w#rd$": "p@ss!w#rd$", 'the "secret" : "correcthorse", ok': "correcthorse",
+        "PASSWD = 'a!b' x": "a!b", "login with token hunter": "hunter", "aws_secret_access_key=wJalrXUtnFEMI7": "wJalrXUtnFEMI7",
+    }
+    got = {r.doc_id: r.candidate for r in secret_scan.candidates(documents(list(enumerate(texts)))).where("candidate <> 'with'").collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 @pytest.mark.parametrize("rows", [ODD, []], ids=["odd", "empty"])
 def test_odd_and_empty_tables(spark, documents, rows):
     docs, n = documents(rows), len(rows)
