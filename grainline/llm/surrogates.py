@@ -36,14 +36,23 @@ SURNAMES = {
     ("greek", "male"): "Παππάς Μακρής Αγγελής Ράπτης Βλάχος Καρράς".split(),
 }
 
+_DATE = r"(?:(?:19|20)\d\d[ ./-](?:[01]?\d[ ./-][0-3]?\d|(?:19|20)\d\d)|[0-3]?\d[ ./-][0-3]?\d[ ./-](?:19|20)\d\d)(?!\d)"
+# Groups of two to four digits, 8 to 15 digits in all; after a country code or in front, a group can be shorter.
+_PHONE_GROUPS = (
+    rf"(?<!\d[ .-])(?!{_DATE})(?=\+?\(?(?:\d[ .()-]{{0,3}}){{7,14}}\d(?![ .-]?\d))"
+    r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}|\(\d{1,4}\)[ .-]?\d{2,4}|\d{2,4})(?:[ .-]\d{2,4})+"
+)
+_HEX = r"[0-9A-Fa-f]{1,4}"
 # What is looked for, by kind; a match belongs to the first kind that fits it whole.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+)+",
     "ip": r"(?<![\p{L}\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
+    "ipv6": rf"(?<![\p{{L}}\p{{N}}:.])(?=[A-Fa-f:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}(?::{_HEX}){{0,6}})?::(?:{_HEX}(?::{_HEX}){{0,6}})?)(?![\p{{L}}\p{{N}}:])",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}])(?:\d{4}[ -]?){3}\d{1,7}(?![\p{L}\p{N}])",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\p{L}\p{N}])",
     "ssn": r"(?<![\p{L}\p{N}])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}])",
+    "phone": r"(?<![\p{L}\p{N}])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}"
+    rf"|{_PHONE_GROUPS}|\+\d{{8,15}}|\d{{10,15}})(?![\p{{L}}\p{{N}}])",
 } | {
     f"name {script} {gender}": rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(names)})(?: \p{{Lu}}[\p{{L}}'’-]+)+"
     for (script, gender), names in GIVEN_NAMES.items()
@@ -52,9 +61,9 @@ PATTERNS = {
 
 def _any_pattern() -> str:
     """All patterns in one. What a kind can begin with is looked at first, so most words are passed over at once."""
-    numbers = [PATTERNS[kind] for kind in ("ip", "card", "phone", "ssn")]
+    numbers = [PATTERNS[kind] for kind in ("ip", "card", "ssn", "phone")]
     capitals = [pattern for kind, pattern in PATTERNS.items() if kind == "iban" or kind.startswith("name")]
-    guarded = rf"{PATTERNS['email']}|(?=[\d+(])(?:{'|'.join(numbers)})|(?=\p{{Lu}})(?:{'|'.join(capitals)})"
+    guarded = rf"{PATTERNS['email']}|(?=[0-9A-Fa-f]{{0,4}}:[0-9A-Fa-f:]){PATTERNS['ipv6']}|(?=[\d+(])(?:{'|'.join(numbers)})|(?=\p{{Lu}})(?:{'|'.join(capitals)})"
     return rf"(?<![\p{{L}}\p{{N}}])(?:{guarded})"
 
 
@@ -70,12 +79,22 @@ def _kind(found: Column) -> Column:
     )
 
 
+def _full_ipv6(found: Column) -> Column:
+    """The address with all eight groups and no leading zeros."""
+    sides = F.split(F.lower(found), "::", -1)
+    groups = lambda at: F.array_remove(F.split(F.coalesce(F.get(sides, F.lit(at)), F.lit("")), ":"), "")
+    left_out = F.greatest(8 - F.size(groups(0)) - F.size(groups(1)), F.lit(0))
+    full = F.concat(groups(0), F.array_repeat(F.lit("0"), left_out), groups(1))
+    return F.array_join(F.transform(full, lambda group: F.regexp_replace(group, "^0+(?=.)", "")), ":")
+
+
 def _identity(kind: Column, found: Column) -> Column:
-    """What makes two mentions the same: case and separators do not count, nor a phone's country code."""
+    """What makes two mentions the same: case and separators do not count, nor a phone's country code or the 0 in its place."""
+    local = F.regexp_replace(F.regexp_replace(found, r"^\+\d{1,3}(?=[ (.-])", ""), r"\D", "")
     plain = F.upper(F.regexp_replace(found, r"[^\p{L}\p{N}]", ""))
     return F.when(kind.isin("email", "ip") | kind.startswith("name"), F.lower(found)).when(
-        kind == "phone", F.substring(plain, -10, 10)
-    ).otherwise(plain)
+        kind == "phone", F.substring(F.regexp_replace(local, "^0", ""), -10, 10)
+    ).when(kind == "ipv6", _full_ipv6(found)).otherwise(plain)
 
 
 def _drawn(text: Column, stream: Column) -> Column:
@@ -103,7 +122,9 @@ def _surrogate(key: str) -> Column:
         _drawn(F.substring_index("identity", "@", 1), stream),
         F.when(F.col("draw") > 4, F.substr(stream, F.lit(40), F.col("draw"))).otherwise(""),  # short names run out
         F.lit("@"), F.substr(F.sha2(F.concat(secret, F.substring_index("identity", "@", -1)), 256), F.lit(1), F.lit(8)), F.lit(".example"),
-    )).when(F.col("kind") == "ip", F.concat_ws(".", *[number(at) % 254 + 1 for at in (1, 7, 13, 19)]))
+    )).when(F.col("kind") == "ip", F.concat_ws(".", *[number(at) % 254 + 1 for at in (1, 7, 13, 19)])).when(
+        F.col("kind") == "ipv6", F.concat_ws(":", F.lit("2001:db8"), *[F.substr(stream, F.lit(at), F.lit(4)) for at in range(1, 25, 4)])
+    )
     for (script, gender), names in GIVEN_NAMES.items():
         surnames = SURNAMES[script, gender]
         more = [F.when(F.col("draw") > 3 * i, F.concat(F.lit("-"), pick(surnames, 20 + 7 * i))).otherwise("") for i in range(1, 5)]
@@ -146,7 +167,7 @@ def _written_like(found: Column, kind: Column, surrogate: Column) -> Column:
     # From the right, where numbers with and without their country code agree.
     placed = F.aggregate(F.reverse(F.split(rest, "")), empty, put)["text"]
     named = F.when(found == F.upper(found), F.upper(surrogate)).otherwise(surrogate)
-    return F.when(kind.isin("email", "ip") | kind.startswith("name"), named).otherwise(F.concat(code, placed))
+    return F.when(kind.isin("email", "ip", "ipv6") | kind.startswith("name"), named).otherwise(F.concat(code, placed))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> DataFrame:

@@ -255,6 +255,18 @@ def test_what_follows_a_secret_word_is_a_candidate(spark, documents):
     assert got == dict(enumerate(texts.values()))
 
 
+def test_numbers_of_every_form_are_replaced(spark, documents):
+    # The numbers and addresses are made up for the test.
+    private = ["01 23 45 67 89", "+33 6 12 34 56 78", "+34 612 34 56 78", "5551234567", "2001:470:1f0b::5", "(555) 010-0007", "123-45-6789"]
+    plain = ["2024-01-15 10:30", "15.01.2024", "1999-2003", "12:30:45", "std::cout", "page 12 of 345"]
+    rows = [(i, f"at {x}, then") for i, x in enumerate(private + plain)] + [(50, "06 12 34 56 78"), (51, "2001:0470:1f0b:0:0:0:0:5")]
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(spark, documents(rows), "key").collect()}
+    assert [list(got[i].replaced) for i in range(len(private))] == [["phone"]] * 4 + [["ipv6"], ["phone"], ["ssn"]]
+    assert all(x not in got[i].text for i, x in enumerate(private))
+    assert all(got[i].text == f"at {x}, then" for i, x in enumerate(private + plain) if x in plain)
+    assert got[50].text[1:] == got[1].text[7:-6] and got[51].text == got[4].text[3:-6]
+
+
 @pytest.mark.parametrize("rows", [ODD, []], ids=["odd", "empty"])
 def test_odd_and_empty_tables(spark, documents, rows):
     docs, n = documents(rows), len(rows)
