@@ -15,26 +15,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from grainline.llm.person_names import GIVEN_NAMES, LATIN_SURNAMES, NO_GIVEN_NAMES, PARTICLES, SURNAMES, TITLES
 from grainline.session import workspace
 
-# Given names that mark a person, and surnames for surrogates, by script and gender.
-GIVEN_NAMES = {
-    ("latin", "female"): "Anna Maria Emma Sophie Laura Julia Marie Claire Camille Lucia Carmen Elena Sarah Emily Alice Hannah Katharina Isabel".split(),
-    ("latin", "male"): "John David Michael Thomas Peter Paul Lukas Jonas Pierre Louis Antoine Carlos Javier Miguel James Robert Stefan Daniel".split(),
-    ("cyrillic", "female"): "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана".split(),
-    ("cyrillic", "male"): "Иван Дмитрий Сергей Алексей Андрей Михаил Николай Павел".split(),
-    ("greek", "female"): "Μαρία Ελένη Κατερίνα Σοφία Άννα Ιωάννα".split(),
-    ("greek", "male"): "Γιώργος Νίκος Δημήτρης Κώστας Γιάννης Πέτρος".split(),
-}
-_LATIN_SURNAMES = "Keller Morgan Lambert Navarro Fischer Bennett Moreau Castillo Brandt Hughes Girard Herrera Vogel Parker Roussel Ortega".split()
-SURNAMES = {
-    ("latin", "female"): _LATIN_SURNAMES,
-    ("latin", "male"): _LATIN_SURNAMES,
-    ("cyrillic", "female"): "Соколова Морозова Волкова Лебедева Козлова Новикова Орлова Зайцева".split(),
-    ("cyrillic", "male"): "Соколов Морозов Волков Лебедев Козлов Новиков Орлов Зайцев".split(),
-    ("greek", "female"): "Παππά Δήμου Αλεξίου Οικονόμου Γεωργίου Νικολάου".split(),
-    ("greek", "male"): "Παππάς Μακρής Αγγελής Ράπτης Βλάχος Καρράς".split(),
-}
+
+def _one_of(words: list[str]) -> str:
+    """A pattern for any of the words that shares their beginnings, so that a long list costs little."""
+    by_letter: dict[str, list[str]] = {}
+    for word in sorted(set(words)):
+        by_letter.setdefault(word[:1], []).append(word[1:])
+    branches = [letter + (_one_of(rest) if letter else "") for letter, rest in sorted(by_letter.items(), reverse=True)]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+
+
+# A capitalised word of a name, without the 's of a genitive.
+_NAME_WORD = r"\p{Lu}\p{L}*+(?:['’-](?!s(?!\p{L}))\p{L}++)*+"
 
 _DATE = r"(?:(?:19|20)\d\d[ ./-](?:[01]?\d[ ./-][0-3]?\d|(?:19|20)\d\d)|[0-3]?\d[ ./-][0-3]?\d[ ./-](?:19|20)\d\d)(?!\d)"
 # Groups of two to four digits, 8 to 15 digits in all; after a country code or in front, a group can be shorter.
@@ -54,15 +49,21 @@ PATTERNS = {
     "phone": r"(?<![\p{L}\p{N}])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}"
     rf"|{_PHONE_GROUPS}|\+\d{{8,15}}|\d{{10,15}})(?![\p{{L}}\p{{N}}])",
 } | {
-    f"name {script} {gender}": rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(names)})(?: \p{{Lu}}[\p{{L}}'’-]+)+"
+    f"name {script} {gender}": rf"(?<![\p{{L}}\p{{N}}]){_one_of(names)}(?:-{_NAME_WORD})?(?: \p{{Lu}}\.)?(?: {_NAME_WORD})+"
     for (script, gender), names in GIVEN_NAMES.items()
+} | {
+    # People known by a title, a surname or an earlier mention only.
+    "name other": rf"{_NAME_WORD}(?: {_NAME_WORD})*",
 }
+_TITLED = rf"(?<=(?<!\p{{L}}){_one_of(TITLES)}\.? ){PATTERNS['name other']}"
+_BY_SURNAME = rf"(?!{_one_of(NO_GIVEN_NAMES + TITLES)} ){_NAME_WORD} {_one_of(LATIN_SURNAMES)}(?![\p{{L}}\p{{N}}])"
 
 
 def _any_pattern() -> str:
     """All patterns in one. What a kind can begin with is looked at first, so most words are passed over at once."""
     numbers = [PATTERNS[kind] for kind in ("ip", "card", "ssn", "phone")]
-    capitals = [pattern for kind, pattern in PATTERNS.items() if kind == "iban" or kind.startswith("name")]
+    capitals = [pattern for kind, pattern in PATTERNS.items() if kind == "iban" or (kind.startswith("name") and kind != "name other")]
+    capitals += [_TITLED, _BY_SURNAME]
     guarded = rf"{PATTERNS['email']}|(?=[0-9A-Fa-f]{{0,4}}:[0-9A-Fa-f:]){PATTERNS['ipv6']}|(?=[\d+(])(?:{'|'.join(numbers)})|(?=\p{{Lu}})(?:{'|'.join(capitals)})"
     return rf"(?<![\p{{L}}\p{{N}}])(?:{guarded})"
 
@@ -117,7 +118,7 @@ def _surrogate(key: str) -> Column:
     secret = F.sha2(F.lit(key), 256)
     stream = F.sha2(F.concat(secret, F.sha2(F.concat_ws("|", secret, "kind", "identity", "draw"), 256)), 256)
     number = lambda at: F.conv(F.substr(stream, F.lit(at), F.lit(6)), 16, 10).cast("int")
-    pick = lambda names, at: F.element_at(F.array(*map(F.lit, names)), number(at) % len(names) + 1)
+    pick = lambda names, at: F.element_at(F.split(F.lit(" ".join(names)), " "), number(at) % len(names) + 1)
     result = F.when(F.col("kind") == "email", F.concat(
         _drawn(F.substring_index("identity", "@", 1), stream),
         F.when(F.col("draw") > 4, F.substr(stream, F.lit(40), F.col("draw"))).otherwise(""),  # short names run out
@@ -125,9 +126,13 @@ def _surrogate(key: str) -> Column:
     )).when(F.col("kind") == "ip", F.concat_ws(".", *[number(at) % 254 + 1 for at in (1, 7, 13, 19)])).when(
         F.col("kind") == "ipv6", F.concat_ws(":", F.lit("2001:db8"), *[F.substr(stream, F.lit(at), F.lit(4)) for at in range(1, 25, 4)])
     )
+    more_of = lambda surnames: [
+        F.when(F.col("draw") > 3 * i, F.concat(F.lit("-"), pick(surnames, 20 + 7 * i))).otherwise("") for i in range(1, 5)
+    ]
+    result = result.when(F.col("kind") == "name other", F.concat(pick(LATIN_SURNAMES, 9), *more_of(LATIN_SURNAMES)))
     for (script, gender), names in GIVEN_NAMES.items():
         surnames = SURNAMES[script, gender]
-        more = [F.when(F.col("draw") > 3 * i, F.concat(F.lit("-"), pick(surnames, 20 + 7 * i))).otherwise("") for i in range(1, 5)]
+        more = more_of(surnames)
         result = result.when(F.col("kind") == f"name {script} {gender}", F.concat(pick(names, 1), F.lit(" "), pick(surnames, 9), *more))
     iban = F.concat(F.substr("identity", F.lit(1), F.lit(2)), _drawn(F.substr("identity", F.lit(3)), stream))
     return result.when(F.col("kind") == "iban", iban).otherwise(_drawn(F.col("identity"), stream))
@@ -170,6 +175,36 @@ def _written_like(found: Column, kind: Column, surrogate: Column) -> Column:
     return F.when(kind.isin("email", "ip", "ipv6") | kind.startswith("name"), named).otherwise(F.concat(code, placed))
 
 
+def _with_short_mentions(personal: DataFrame) -> DataFrame:
+    """``personal`` with the column ``pattern``: all that is looked for in a text, the parts of its people's names included."""
+    people = F.filter("found", lambda found: found.rlike(rf"^{_NAME_WORD}(?: \p{{Lu}}\.)?(?: {_NAME_WORD})*$"))
+    words = F.flatten(F.transform(people, lambda name: F.split(name, " ")))
+    parts = F.filter(F.array_distinct(words), lambda word: ~word.isin(PARTICLES) & ~word.endswith(".") & (F.length(word) > 1))
+    alone = F.concat(F.lit(rf"{_ANY}|(?<![\p{{L}}\p{{N}}])(?:"), F.array_join(parts, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    return personal.withColumn("pattern", F.when(F.size(parts) > 0, alone).otherwise(F.lit(_ANY)))
+
+
+def _resolved(mentions: DataFrame) -> DataFrame:
+    """``mentions`` with short ones given to the person of the same text whose name has them, and ``part``: 0 all, 1 first, -1 last.
+
+    People named in full come before others, and earlier ones before later ones.
+    """
+    people = mentions.where(F.col("kind").startswith("name"))
+    parts = people.select("row", "at", "kind", "identity", F.posexplode(F.split("identity", " ")).alias("i", "short"))
+    last = F.when((F.col("i") == 0) & F.col("identity").contains(" "), 1).otherwise(-1)
+    order = F.struct((F.col("kind") == "name other").alias("other"), (~F.col("identity").contains(" ")).alias("single"), "at", "i")
+    owners = parts.groupBy("row", "short").agg(F.min_by(F.struct("kind", "identity", last.alias("part")), order).alias("owner"))
+    short = F.when((F.col("kind") == "name other") & ~F.col("identity").contains(" "), F.col("identity"))
+    joined = mentions.withColumn("short", short).join(owners, ["row", "short"], "left")
+    known = F.col("owner").isNotNull()
+    return joined.select(
+        "row", "at", "mention",
+        F.when(known, F.col("owner.kind")).otherwise(F.col("kind")).alias("kind"),
+        F.when(known, F.col("owner.identity")).otherwise(F.col("identity")).alias("identity"),
+        F.when(known & (F.col("identity") != F.col("owner.identity")), F.col("owner.part")).otherwise(0).alias("part"),
+    )
+
+
 def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> DataFrame:
     """``doc_id, text, replaced``: every document, with surrogates, and how often each kind was replaced.
 
@@ -181,19 +216,23 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> Dat
     path = workspace(spark, "surrogates")
     found = docs.select("doc_id", "text", F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)).alias("found"))
     found.where("size(found) > 0").withColumn("row", F.xxhash64("doc_id", "text")).write.parquet(f"{path}/found")
-    personal = spark.read.parquet(f"{path}/found")
+    # Once a text names a person, their surname or given name alone means them too.
+    personal = _with_short_mentions(spark.read.parquet(f"{path}/found")).withColumn("found", F.regexp_extract_all("text", "pattern", F.lit(0)))
     mentions = personal.select("row", F.posexplode("found").alias("at", "mention")).distinct().withColumn("kind", _kind(F.col("mention")))
     mentions = mentions.where("kind is not null").withColumn("identity", _identity(F.col("kind"), F.col("mention")))
+    _resolved(mentions).write.parquet(f"{path}/mentions")
+    mentions = spark.read.parquet(f"{path}/mentions")
     entities = mentions.select("kind", "identity").distinct()
     surrogates = _surrogates(spark, entities, key, path)
-    written = _written_like(F.col("mention"), F.col("kind"), F.col("surrogate"))
+    surrogate = F.when(F.col("part") == 0, F.col("surrogate")).otherwise(F.call_function("substring_index", F.col("surrogate"), F.lit(" "), F.col("part")))
+    written = _written_like(F.col("mention"), F.col("kind"), surrogate)
     by_row = (
         mentions.join(surrogates, ["kind", "identity"])
         .groupBy("row")
         .agg(F.array_sort(F.collect_list(F.struct("at", written.alias("written"), "kind"))).alias("written"))
     )
     # The text between the mentions, and the surrogates, in turn.
-    between = F.split("text", _ANY, -1)
+    between = F.split("text", F.col("pattern"), -1)
     joined = F.array_join(F.zip_with(between, F.col("written.written"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     counts = F.aggregate(
         "written.kind", F.array().cast("array<string>"), lambda kinds, kind: F.array_append(kinds, F.substring_index(kind, " ", 1))

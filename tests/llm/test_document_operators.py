@@ -267,6 +267,15 @@ def test_numbers_of_every_form_are_replaced(spark, documents):
     assert got[50].text[1:] == got[1].text[7:-6] and got[51].text == got[4].text[3:-6]
 
 
+def test_people_are_found_by_surname_title_and_later_mentions(spark, documents):
+    # The people are made up for the test.
+    texts = ["William Turner left.", "Ask Fatima Haddad.", "Dear Mr Smith, hello", "So Zbyszko Schneider said", "Mr Keller met John Keller. Keller's car; John drove. The Smith"]
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(spark, documents(list(enumerate(texts))), "key").collect()}
+    assert not re.search("William|Turner|Fatima|Haddad|Smith|Zbyszko|Schneider", " ".join(got[i] for i in range(4)))
+    surname, given, again, surname_again, given_again = re.fullmatch(r"Mr (\S+) met (\S+) (\S+)\. (\S+)'s car; (\S+) drove\. The Smith", got[4]).groups()
+    assert surname == again == surname_again != "Keller" and given == given_again != "John"
+
+
 @pytest.mark.parametrize("rows", [ODD, []], ids=["odd", "empty"])
 def test_odd_and_empty_tables(spark, documents, rows):
     docs, n = documents(rows), len(rows)
