@@ -3,6 +3,8 @@
 A passage and a template are sets of word pairs, compared by their Dice
 coefficient. The coefficient can only reach the bound if both sets are of
 similar size, so each passage meets only the templates of fitting size.
+Passages are sentences, lines and paragraphs, and windows of each template's
+length that run over the whole text, whatever stands around a notice.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainline.llm.text import let
+from grainline.session import workspace
 
 LEAST_DICE = 0.8
 
@@ -73,9 +76,27 @@ NOTICES = {
         commercial or non-commercial, and by any means.""",
 }
 
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN
+    NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+    CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS;
+    OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+    NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+NOTICES["BSD-3-Clause"] = f"""{NOTICES["BSD-2-Clause"]} Neither the name of the copyright holder nor the names of its contributors may be used
+    to endorse or promote products derived from this software without specific prior written permission."""
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+    WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
+    HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+    OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+FULL_TEXTS = {
+    "MIT": f"{NOTICES['MIT']} {_MIT_DISCLAIMER}",
+    "BSD-2-Clause": f"{NOTICES['BSD-2-Clause']} {_BSD_DISCLAIMER}",
+    "BSD-3-Clause": f"{NOTICES['BSD-3-Clause']} {_BSD_DISCLAIMER}",
+}
+
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """``(license, template)``: the longer notices, and each name in each sentence."""
+    """``(license, template)``: the longer notices and full texts, and each name in each sentence."""
     named = [
         (license, sentence.format(article + name))
         for license, names in LICENSE_NAMES.items()
@@ -83,14 +104,19 @@ def standard_templates(spark: SparkSession) -> DataFrame:
         for sentence in SENTENCES
         for article in ("", "the ")
     ]
-    return spark.createDataFrame([*NOTICES.items(), *named], "license string, template string")
+    return spark.createDataFrame([*NOTICES.items(), *FULL_TEXTS.items(), *named], "license string, template string")
 
 
-def word_pairs(text: Column) -> Column:
-    """The distinct pairs of neighbouring words, as hashes; words are letters and digits in lower case."""
+def _pairs_in_order(text: Column) -> Column:
+    """The pairs of neighbouring words, as hashes; words are letters and digits in lower case."""
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
     pairs = lambda w: F.zip_with(F.slice(w, F.lit(1), F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, 1 << 30), lambda a, b: F.xxhash64(a, b))
-    return F.array_distinct(let(words, pairs))
+    return let(words, pairs)
+
+
+def word_pairs(text: Column) -> Column:
+    """The distinct pairs of neighbouring words, as hashes."""
+    return F.array_distinct(_pairs_in_order(text))
 
 
 def anchor_words(templates: list[str], least_dice: float = LEAST_DICE) -> list[str]:
@@ -124,6 +150,52 @@ def _passages(text: Column) -> Column:
     return F.array_distinct(F.concat(sentences, lines, F.split(text, r"\n[ \t\r]*\n")))
 
 
+def _likest_windows(stating: DataFrame, templates: DataFrame, least_dice: float) -> DataFrame:
+    """``doc_id, license, dice, passage``: stretches of a template's length that are like it, wherever they begin and end.
+
+    Where stretches of several licences overlap, the one that shares most with its template counts.
+    """
+    in_order = _pairs_in_order(F.col("template"))
+    wanted = templates.distinct().select("license", F.xxhash64("template").alias("template"), in_order.alias("all")).select(
+        "license", "template", F.size("all").alias("length"), F.size(F.array_distinct("all")).alias("size"), F.explode(F.array_distinct("all")).alias("pair")
+    )
+    texts = stating.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row")).dropDuplicates(["row"])
+    pairs = texts.select("row", _pairs_in_order(F.col("text")).alias("pairs"))
+    hits = (
+        pairs.select("row", F.size("pairs").alias("n"), F.posexplode("pairs").alias("at", "pair"))
+        .join(F.broadcast(wanted), "pair")
+        .groupBy("row", "n", "license", "template", "length", "size")
+        .agg(F.array_sort(F.collect_list(F.struct("at", "pair"))).alias("hits"))
+    )
+    least = F.ceil(F.col("size") * (least_dice / (2 - least_dice))).cast("int")
+    span = F.least("length", "n")
+
+    def window(hit: Column, i: Column) -> Column:
+        # The last window of a text begins before its first hit, if need be.
+        inside = F.filter(F.slice("hits", i + 1, F.col("length")), lambda other: other["at"] < hit["at"] + span)
+        shared = lambda found: F.size(F.array_distinct(found["pair"]))
+        dice = lambda found: 2 * shared(found) / (shared(found) + span - F.size(found) + F.col("size"))
+        return let(inside, lambda found: F.struct(F.least(hit["at"], F.col("n") - span).alias("at"), dice(found).alias("dice"), shared(found).alias("shared")))
+
+    enough = lambda hit, i: F.get("hits", i + least - 1)["at"] < hit["at"] + span
+    windows = hits.where(F.size("hits") >= least).select(
+        "row", "license", span.alias("span"), F.explode(F.array_compact(F.transform("hits", lambda hit, i: F.when(enough(hit, i), window(hit, i))))).alias("w")
+    )
+    alike = windows.where(F.col("w.dice") >= least_dice).groupBy("row", "license", "w.at").agg(
+        F.max(F.struct((F.col("w.dice") * F.col("w.shared")).alias("weight"), F.col("w.dice").alias("dice"), "span")).alias("best")
+    )
+    found = alike.select("row", F.struct("license", "at", "best.*").alias("one"))
+    stronger = lambda one, other: (
+        (other["license"] != one["license"]) & (other["at"] < one["at"] + one["span"]) & (one["at"] < other["at"] + other["span"]) & (other["weight"] > one["weight"])
+    )
+    per_text = found.groupBy("row").agg(F.collect_list("one").alias("all"))
+    kept = per_text.select("row", F.explode(F.filter("all", lambda one: ~F.exists("all", lambda other: stronger(one, other)))).alias("one"))
+    best = kept.groupBy("row", "one.license").agg(F.min_by("one", F.struct(-F.col("one.dice"), "one.at")).alias("one"))
+    tokens = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
+    passage = F.trim(F.array_join(F.slice(tokens, F.col("one.at") + 1, F.col("one.span") + 1), ""))
+    return best.join(texts, "row").select("doc_id", "license", F.col("one.dice").alias("dice"), passage.alias("passage"))
+
+
 def find_licenses(docs: DataFrame, templates: DataFrame, least_dice: float = LEAST_DICE) -> DataFrame:
     """``doc_id, license, dice, passage``: each licence that a document states, with its likest passage.
 
@@ -144,7 +216,9 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least_dice: float = LEA
         .withColumn("fitting", F.explode(fits))
     )
     anchors = anchor_words([row["template"] for row in templates.select("template").collect()], least_dice)
-    stating = docs.select("doc_id", "text").where(_has_any(F.lower("text"), anchors))
+    path = workspace(docs.sparkSession, "license-notices")
+    docs.select("doc_id", "text").where(_has_any(F.lower("text"), anchors)).write.parquet(f"{path}/stating")
+    stating = docs.sparkSession.read.parquet(f"{path}/stating")
     passages = stating.select("doc_id", F.explode(_passages(F.col("text"))).alias("passage")).withColumn("pairs", word_pairs(F.col("passage")))
     dice = 2 * F.size(F.array_intersect("pairs", "template_pairs")) / (size + F.size("template_pairs"))
     likest = (
@@ -154,8 +228,10 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least_dice: float = LEA
         .groupBy("doc_id", "passage")
         .agg(F.min(F.struct((-F.col("dice")).alias("unlike"), "license")).alias("best"))
     )
+    whole = likest.select("doc_id", "best.license", (-F.col("best.unlike")).alias("dice"), "passage")
     return (
-        likest.groupBy("doc_id", F.col("best.license").alias("license"))
-        .agg(F.min(F.struct("best.unlike", "passage")).alias("best"))
+        whole.unionByName(_likest_windows(stating, templates, least_dice))
+        .groupBy("doc_id", "license")
+        .agg(F.min(F.struct((-F.col("dice")).alias("unlike"), "passage")).alias("best"))
         .select("doc_id", "license", (-F.col("best.unlike")).alias("dice"), "best.passage")
     )

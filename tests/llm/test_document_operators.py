@@ -208,6 +208,17 @@ def test_license_notices(spark, documents):
     assert got == {(1, "MIT"), (2, "CC-BY-NC-4.0"), (3, "ISC")}
 
 
+def test_full_license_texts_across_paragraphs(spark, documents):
+    rows = []
+    for i, license in enumerate(["BSD-2-Clause", "BSD-3-Clause", "MIT"]):
+        text = re.sub(r"\s+", " ", licenses.FULL_TEXTS[license])
+        parts = re.split(r"(?=Redistributions|Neither|THIS SOFTWARE|THE SOFTWARE IS|The above)", text)
+        rows.append((i, f"Copyright (c) 2020 {prose(i, 5)}\n\n" + "\n\n".join(parts) + f"\n\n{prose(-i)}"))
+        rows.append((i + 10, "/*\n * " + "\n *\n * ".join(parts) + "\n */\n" + prose(i)))
+    got = {(r.doc_id % 10, r.doc_id, r.license) for r in licenses.find_licenses(documents(rows), licenses.standard_templates(spark)).collect()}
+    assert got == {(i, i + k, license) for i, license in enumerate(["BSD-2-Clause", "BSD-3-Clause", "MIT"]) for k in (0, 10)}
+
+
 def test_surrogates_keep_people_apart_and_together(spark, documents):
     # All personal data here is made up for the test.
     rows = [(i, f"Write to Maria Lop{'abcdefghij'[i % 10]}z, u{i % 100}@mail.example.com or +1 (555) 010-{i % 100:04d}.") for i in range(300)]
