@@ -42,7 +42,7 @@ LICENSE_NAMES = {
 }
 # Words that most texts have; they say least about a licence.
 FREQUENT_WORDS = set("the by of to and is in a or this for with be that you not 0 1 2 3 4".split())
-SENTENCES = ["Licensed under {}", "Released under {}", "This work is licensed under {}", "Distributed under the terms of {}"]
+SENTENCES = ["Licensed under {}", "Released under {}", "Available under {}", "This work is licensed under {}", "Distributed under the terms of {}"]
 
 # Longer notices, as they stand at the head of files.
 NOTICES = {

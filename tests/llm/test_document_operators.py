@@ -219,6 +219,13 @@ def test_full_license_texts_across_paragraphs(spark, documents):
     assert got == {(i, i + k, license) for i, license in enumerate(["BSD-2-Clause", "BSD-3-Clause", "MIT"]) for k in (0, 10)}
 
 
+def test_words_around_a_notice_do_not_hide_it(spark, documents):
+    rows = [(1, "This project is licensed under the MIT License."), (2, "It is licensed under the MIT License - see the LICENSE file for details"),
+            (3, "All of our code is, as ever, licensed under CC BY-NC 4.0 and nothing else"), (4, "It runs with tools whose GNU General Public License, version 3 is long")]
+    got = {(r.doc_id, r.license) for r in licenses.find_licenses(documents(rows), licenses.standard_templates(spark)).collect()}
+    assert got == {(1, "MIT"), (2, "MIT"), (3, "CC-BY-NC-4.0")}
+
+
 def test_surrogates_keep_people_apart_and_together(spark, documents):
     # All personal data here is made up for the test.
     rows = [(i, f"Write to Maria Lop{'abcdefghij'[i % 10]}z, u{i % 100}@mail.example.com or +1 (555) 010-{i % 100:04d}.") for i in range(300)]
