@@ -11,7 +11,9 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainline.llm import exact_dedup, host_quality, licenses, line_dedup, mixing, packing, simhash, surrogates, toxicity
+from grainline.llm import (
+    collocations, exact_dedup, host_quality, language_id, licenses, line_dedup, mixing, packing, simhash, surrogates, toxicity,
+)
 from grainline.llm.text import read_documents
 
 SHINGLE_WORDS = 4
@@ -90,3 +92,15 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that documents state."""
     return licenses.find_licenses(read_documents(spark, folder), licenses.standard_templates(spark))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from the documents that are not held out."""
+    docs = read_documents(spark, folder)
+    found = docs.select("doc_id", held_out().alias("held_out"), language_id.fit(docs.where(~held_out())).column("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations.collocations(spark, read_documents(spark, folder))

@@ -50,4 +50,12 @@ def per_worker(name: str, build):
     return getattr(kept, name)
 
 
+class Numbering(dict):
+    """Numbers things from 0 in the order in which they are first looked up."""
+
+    def __missing__(self, key) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 ship_by_value(__name__)
