@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grainline.llm.text import Numbering, ship_by_value
+from grainline.llm.text import Numbering, in_slices, ship_by_value
 from grainline.operators.joins import bounded_broadcast
 from grainline.session import workspace
 
@@ -130,15 +130,21 @@ class PhraseTrie:
             length += 1
 
 
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for docs in batches:
+        yield from in_slices(docs, docs["text"])
+
+
 def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How often each word occurs (without a language), and the number of words in each language (without a phrase)."""
     for docs in batches:
         numbers, totals, counts = Numbering(), [], np.zeros(0, np.int64)
-        for language, texts in docs.groupby("lang")["text"]:
-            found = np.bincount(number_words(texts, numbers), minlength=len(numbers))
-            totals.append((language, None, found[1:].sum()))
-            found[: len(counts)] += counts
-            counts = found
+        for part in _parts([docs]):
+            for language, texts in part.groupby("lang")["text"]:
+                found = np.bincount(number_words(texts, numbers), minlength=len(numbers))
+                totals.append((language, None, found[1:].sum()))
+                found[: len(counts)] += counts
+                counts = found
         words = pd.DataFrame({"lang": None, "phrase": [w.decode() for w in numbers], "n": counts})
         yield pd.concat([pd.DataFrame(totals, columns=words.columns), words[1:]])
 
@@ -147,7 +153,7 @@ def _one_word_longer(trie: PhraseTrie, length: int):
     """Counts phrases of ``length`` words that begin with one of the trie's."""
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for docs in batches:
+        for docs in _parts(batches):
             numbers = Numbering()
             words = number_words(docs["text"], numbers)
             for n, (at, phrase) in enumerate(trie.matches(words, numbers), 1):
@@ -173,7 +179,7 @@ def _phrase_counts(trie: PhraseTrie):
                 yield pd.DataFrame({"lang": language, "phrase": trie.phrases[seen], "n": found[seen]})
             totals.clear()
 
-        for docs in batches:
+        for docs in _parts(batches):
             for language, texts in docs.groupby("lang")["text"]:
                 numbers = Numbering()
                 for _, phrase in trie.matches(number_words(texts, numbers), numbers):

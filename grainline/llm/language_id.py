@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainline.llm.text import Numbering, ship_by_value
+from grainline.llm.text import Numbering, in_slices, ship_by_value
 
 UNKNOWN_LANGUAGE = "und"
 # Bytes in an n-gram. They are hashed into so many buckets, which bounds the model.
@@ -83,7 +83,7 @@ def _gram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"lang": language, "bucket": seen, "n": found[seen]})
         totals.clear()
 
-    for docs in batches:
+    for docs in (part for batch in batches for part in in_slices(batch, batch["text"])):
         for language, texts in docs.groupby("lang")["text"]:
             numbers = Numbering()
             counts = np.bincount(np.concatenate([number_words(text, numbers) for text in texts]))
@@ -125,7 +125,8 @@ class LanguageModel:
         return F.pandas_udf(self.predict_batches, PREDICTION_SCHEMA)(text)
 
     def predict_batches(self, batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        yield from map(self.predict, batches)
+        for texts in batches:
+            yield pd.concat([self.predict(part) for part in in_slices(texts, texts)])
 
 
 def fit(docs: DataFrame) -> LanguageModel:

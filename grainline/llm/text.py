@@ -58,4 +58,16 @@ class Numbering(dict):
         return number
 
 
+def in_slices(docs, texts, characters: int = 2 << 20) -> list:
+    """``docs`` (a pandas frame or series) cut, in order, where its ``texts`` pass each multiple of ``characters``.
+
+    What is worked out for a slice then stays small, however long the texts of a batch are.
+    """
+    import numpy as np
+
+    upto = np.cumsum([len(text or "") for text in texts], dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(upto // characters)) + 1
+    return [docs.iloc[a:b] for a, b in zip([0, *cuts], [*cuts, len(upto)])]
+
+
 ship_by_value(__name__)
