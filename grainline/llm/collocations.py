@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from grainline.llm.text import Numbering, in_slices, ship_by_value
 from grainline.operators.joins import bounded_broadcast
 from grainline.session import workspace
 
-# Phrases put in one trie; more are dealt to several, with a pass over the texts for each.
+# Phrases put in one trie, about; more are dealt to several, with a pass over the texts for each.
 PHRASES_PER_TRIE = 1_000_000
 # Languages whose counts a task holds before it hands them on.
 LANGUAGES_AT_ONCE = 16
@@ -59,17 +60,17 @@ class PhraseTrie:
     in ``t``, or -1.
     """
 
-    def __init__(self, phrases: list[str]):
-        self.phrases = np.array(phrases, object)
-        self.symbols = Numbering()
-        words = [[self.symbols[word] for word in phrase.encode().split(b" ")] for phrase in phrases]
+    def __init__(self, phrases: Sequence[str]):
+        self.symbols, self.size = Numbering(), len(phrases)
+        lengths = np.fromiter((phrase.count(" ") + 1 for phrase in phrases), np.int64, len(phrases))
+        words = np.fromiter((self.symbols[word] for phrase in phrases for word in phrase.encode().split(b" ")), np.int64)
+        start = np.cumsum(lengths) - lengths
         # One number more than there are words stands for all other words.
         self.bits = max(1, math.ceil(len(self.symbols).bit_length() / 2))
-        lengths = np.array([len(w) for w in words], np.int64)
-        node, offset, edges = np.zeros(len(words), np.int64), 1, []
+        node, offset, edges = np.zeros(len(phrases), np.int64), 1, []
         for at in range(lengths.max(initial=0)):
             longer = np.flatnonzero(lengths > at)
-            symbol = np.array([words[i][at] for i in longer], np.int64)
+            symbol = words[start[longer] + at]
             for digit in (symbol >> self.bits, symbol & self.radix - 1):
                 made, number = np.unique(node[longer] * self.radix + digit, return_inverse=True)
                 edges.append((made // self.radix, made % self.radix))
@@ -78,7 +79,7 @@ class PhraseTrie:
         parents, digits = (np.concatenate([e[i] for e in edges] or [[]]).astype(np.int64) for i in (0, 1))
         slots = self._place(parents, digits, offset)
         self.ends = np.full(len(self.check), -1, np.int32)
-        self.ends[slots[node]] = np.arange(len(words))
+        self.ends[slots[node]] = np.arange(len(phrases))
 
     @property
     def radix(self) -> int:
@@ -149,41 +150,43 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([pd.DataFrame(totals, columns=words.columns), words[1:]])
 
 
-def _one_word_longer(trie: PhraseTrie, length: int):
-    """Counts phrases of ``length`` words that begin with one of the trie's."""
+def _one_word_longer(trie: PhraseTrie, following: Numbering, length: int):
+    """Counts phrases of ``length`` words: one of the trie's and one of the ``following`` words, numbered together."""
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for docs in _parts(batches):
-            numbers = Numbering()
-            words = number_words(docs["text"], numbers)
-            for n, (at, phrase) in enumerate(trie.matches(words, numbers), 1):
-                if n == length - 1:
-                    following = words[at + n]
-                    seen, count = np.unique((phrase * np.int64(len(numbers)) + following)[following > 0], return_counts=True)
-                    names = np.array([w.decode() for w in numbers], object)
-                    yield pd.DataFrame({"phrase": trie.phrases[seen // len(numbers)] + " " + names[seen % len(numbers)], "n": count})
-                    break
+        for docs in batches:
+            numbers, codes = Numbering(), [np.zeros(0, np.int64)]
+            for part in _parts([docs]):
+                words = number_words(part["text"], numbers)
+                follower = np.fromiter((following.get(word, -1) for word in numbers), np.int64, len(numbers))
+                for n, (at, phrase) in enumerate(trie.matches(words, numbers), 1):
+                    if n == length - 1:
+                        after = follower[words[at + n]]
+                        codes.append((phrase * np.int64(len(following)) + after)[after >= 0])
+                        break
+            seen, count = np.unique(np.concatenate(codes), return_counts=True)
+            yield pd.DataFrame({"number": seen, "n": count})
 
     return found
 
 
 def _phrase_counts(trie: PhraseTrie):
-    """Counts the trie's phrases by language."""
+    """Counts the trie's phrases, by their numbers, in each language."""
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = defaultdict(lambda: np.zeros(len(trie.phrases), np.int64))
+        totals = defaultdict(lambda: np.zeros(trie.size, np.int64))
 
         def results():
             for language, found in totals.items():
                 seen = np.flatnonzero(found)
-                yield pd.DataFrame({"lang": language, "phrase": trie.phrases[seen], "n": found[seen]})
+                yield pd.DataFrame({"lang": language, "number": seen, "n": found[seen]})
             totals.clear()
 
         for docs in _parts(batches):
             for language, texts in docs.groupby("lang")["text"]:
                 numbers = Numbering()
                 for _, phrase in trie.matches(number_words(texts, numbers), numbers):
-                    totals[language] += np.bincount(phrase, minlength=len(trie.phrases))
+                    totals[language] += np.bincount(phrase, minlength=trie.size)
                 if len(totals) >= LANGUAGES_AT_ONCE:
                     yield from results()
         yield from results()
@@ -191,12 +194,23 @@ def _phrase_counts(trie: PhraseTrie):
     return counts
 
 
-def _tries(phrases: DataFrame, per_trie: int) -> Iterator[PhraseTrie]:
-    """Tries that hold all of ``phrases`` between them, about ``per_trie`` each."""
-    parts = math.ceil(phrases.count() / per_trie)
+def _named(phrases: np.ndarray, following: np.ndarray | None = None):
+    """Puts phrases in the place of their numbers."""
+
+    def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for counts in batches:
+            first, last = divmod(counts.pop("number").to_numpy(), 1 if following is None else len(following))
+            yield counts.assign(phrase=phrases[first] if following is None else phrases[first] + " " + following[last])
+
+    return named
+
+
+def _in_parts(phrases: DataFrame, per_part: int) -> Iterator[np.ndarray]:
+    """All of ``phrases``, about ``per_part`` at a time."""
+    parts = math.ceil(phrases.count() / per_part)
     for part in range(parts):
-        own = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(parts)) == part)
-        yield PhraseTrie(sorted(row["phrase"] for row in own.select("phrase").collect()))
+        own = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(parts)) == part).select("phrase").toArrow()
+        yield np.sort(own["phrase"].to_numpy())
 
 
 def phrase_counts(
@@ -211,34 +225,31 @@ def phrase_counts(
         df.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
-    def summed(parts: list[DataFrame], *keys: str) -> DataFrame:
-        together = parts[0]
-        for part in parts[1:]:
-            together = together.unionByName(part)
-        return together.groupBy(*keys).agg(F.sum("n").alias("n"))
+    def together(parts: list[DataFrame], schema: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
-    counted = summed([texts.mapInPandas(_word_counts, "lang string, phrase string, n long")], "lang", "phrase")
+    total = F.sum("n").alias("n")
+    counted = texts.mapInPandas(_word_counts, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(total)
     counted = saved(counted.where(F.col("phrase").isNull() | (F.col("n") >= least)), "words")
     levels = [counted.where("phrase is not null").select("phrase")]
     for length in range(2, max_words + 1):
-        found = [
-            saved(texts.select("text").mapInPandas(_one_word_longer(trie, length), "phrase string, n long"), f"found-{length}-{i}")
-            for i, trie in enumerate(_tries(levels[-1], phrases_per_trie))
-        ]
-        if not found:
-            break
-        levels.append(saved(summed(found, "phrase").where(F.col("n") >= least).select("phrase"), f"phrases-{length}"))
-
-    candidates = levels[0]
-    for level in levels[1:]:
-        candidates = candidates.unionByName(level)
-    empty = spark.createDataFrame([], "lang string, phrase string, n long")
-    counts = [
-        saved(texts.mapInPandas(_phrase_counts(trie), empty.schema), f"counts-{i}")
-        for i, trie in enumerate(_tries(candidates, phrases_per_trie))
-    ]
-    in_language = summed(counts or [empty], "lang", "phrase").where(F.col("n") >= least)
-    return saved(in_language, "counts"), counted.where("phrase is null").select("lang", "n")
+        last_words = levels[-1].select(F.substring_index("phrase", " ", -1).alias("phrase")).distinct()
+        found = []
+        for phrases in _in_parts(levels[-1], phrases_per_trie):
+            trie = PhraseTrie(phrases)
+            for words in _in_parts(last_words, phrases_per_trie):
+                following = Numbering((word.encode(), i) for i, word in enumerate(words))
+                longer = texts.select("text").mapInPandas(_one_word_longer(trie, following, length), "number long, n long")
+                longer = longer.groupBy("number").agg(total).where(F.col("n") >= least).select("number")
+                found.append(saved(longer.mapInPandas(_named(phrases, words), "phrase string"), f"phrases-{length}-{len(found)}"))
+        levels.append(together(found, "phrase string"))
+
+    counts = []
+    for phrases in _in_parts(together(levels, "phrase string"), phrases_per_trie):
+        numbered = texts.mapInPandas(_phrase_counts(PhraseTrie(phrases)), "lang string, number long, n long")
+        in_language = numbered.groupBy("lang", "number").agg(total).where(F.col("n") >= least)
+        counts.append(saved(in_language.mapInPandas(_named(phrases), "lang string, phrase string, n long"), f"counts-{len(counts)}"))
+    return together(counts, "lang string, phrase string, n long"), counted.where("phrase is null").select("lang", "n")
 
 
 def collocations(
