@@ -31,6 +31,9 @@ from grainline.session import workspace
 PHRASES_PER_TRIE = 1_000_000
 # Languages whose counts a task holds before it hands them on.
 LANGUAGES_AT_ONCE = 16
+# Phrases whose counts travel in one row, and places of phrases a task gathers before it counts them.
+BLOCK = 4096
+PLACES_AT_ONCE = 4_000_000
 UNKNOWN_LANGUAGE = "und"
 
 _BREAK = b"."
@@ -114,78 +117,107 @@ class PhraseTrie:
         self.check[slots[1:]] = slots[parents]
         return slots
 
-    def matches(self, words: np.ndarray, numbers: Numbering) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For 1, 2, ... words: where in ``words`` phrases of that length start, and their numbers."""
+    def _step(self, state: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the states go on with their symbols, and where to."""
+        middle = self.base[state] + (symbol >> self.bits)
+        going = np.flatnonzero(self.check[middle] == state)
+        middle = middle[going]
+        to = self.base[middle] + (symbol[going] & self.radix - 1)
+        last = np.flatnonzero(self.check[to] == middle)
+        return going[last], to[last]
+
+    def matches(self, words: np.ndarray, names: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For 1, 2, ... words: where in ``words`` phrases of that length start, and their numbers.
+
+        ``names`` has the word for each number in ``words``.
+        """
         other = len(self.symbols)
-        symbol_of = np.fromiter((self.symbols.get(word, other) for word in numbers), np.int64, len(numbers))
-        symbols = np.append(symbol_of[words], other)
-        high, low = symbols >> self.bits, symbols & self.radix - 1
-        at, state, length = np.arange(len(words)), np.zeros(len(words), np.int64), 0
+        symbol_of = np.fromiter((self.symbols.get(name, other) for name in names), np.int32, len(names))
+        symbols = np.append(symbol_of[words], np.int32(other))
+        known, to = self._step(np.zeros(len(names), np.int32), symbol_of)
+        first = np.zeros(len(names), np.int32)
+        first[known] = to
+        state, length = first[words], 1
+        at = np.flatnonzero(state)
+        state = state[at]
         while len(at):
-            for digit in (high, low):
-                to = self.base[state] + digit[np.minimum(at + length, len(words))]
-                going = self.check[to] == state
-                at, state = at[going], to[going].astype(np.int64)
             ends = self.ends[state]
             yield at[ends >= 0], ends[ends >= 0]
-            length += 1
+            going, state = self._step(state, symbols[np.minimum(at + length, len(words))])
+            at, length = at[going], length + 1
 
 
-def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts as numbers of words, with the words that these stand for; a row for some texts of one language."""
     for docs in batches:
-        yield from in_slices(docs, docs["text"])
+        for part in in_slices(docs, docs["text"]):
+            for language, texts in part.groupby("lang")["text"]:
+                numbers = Numbering()
+                words = number_words(texts, numbers)
+                yield pd.DataFrame({"lang": [language], "words": [words.tobytes()], "names": [b" ".join(numbers)]})
+
+
+def _texts_of(rows: pd.DataFrame) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
+    for language, words, names in zip(rows["lang"], rows["words"], rows["names"]):
+        yield language, np.frombuffer(words, np.int32), names.split(b" ")
 
 
 def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How often each word occurs (without a language), and the number of words in each language (without a phrase)."""
-    for docs in batches:
+    for rows in batches:
         numbers, totals, counts = Numbering(), [], np.zeros(0, np.int64)
-        for part in _parts([docs]):
-            for language, texts in part.groupby("lang")["text"]:
-                found = np.bincount(number_words(texts, numbers), minlength=len(numbers))
-                totals.append((language, None, found[1:].sum()))
-                found[: len(counts)] += counts
-                counts = found
-        words = pd.DataFrame({"lang": None, "phrase": [w.decode() for w in numbers], "n": counts})
+        for language, words, names in _texts_of(rows):
+            found = np.bincount(words, minlength=len(names))
+            totals.append((language, None, found[1:].sum()))
+            number = np.fromiter(map(numbers.__getitem__, names), np.int64, len(names))
+            counts = np.concatenate([counts, np.zeros(len(numbers) - len(counts), np.int64)])
+            counts[number] += found
+        names = [name.decode() for name in numbers]
+        words = pd.DataFrame({"lang": None, "phrase": names, "n": counts})
         yield pd.concat([pd.DataFrame(totals, columns=words.columns), words[1:]])
 
 
 def _one_word_longer(trie: PhraseTrie, following: Numbering, length: int):
     """Counts phrases of ``length`` words: one of the trie's and one of the ``following`` words, numbered together."""
 
+    def counted(codes: list[np.ndarray]) -> pd.DataFrame:
+        seen, count = np.unique(np.concatenate(codes), return_counts=True)
+        codes.clear()
+        return pd.DataFrame({"number": seen, "n": count})
+
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for docs in batches:
-            numbers, codes = Numbering(), [np.zeros(0, np.int64)]
-            for part in _parts([docs]):
-                words = number_words(part["text"], numbers)
-                follower = np.fromiter((following.get(word, -1) for word in numbers), np.int64, len(numbers))
-                for n, (at, phrase) in enumerate(trie.matches(words, numbers), 1):
+        codes = []
+        for rows in batches:
+            for _, words, names in _texts_of(rows):
+                follower = np.fromiter((following.get(name, -1) for name in names), np.int64, len(names))
+                for n, (at, phrase) in enumerate(trie.matches(words, names), 1):
                     if n == length - 1:
                         after = follower[words[at + n]]
                         codes.append((phrase * np.int64(len(following)) + after)[after >= 0])
                         break
-            seen, count = np.unique(np.concatenate(codes), return_counts=True)
-            yield pd.DataFrame({"number": seen, "n": count})
+                if sum(map(len, codes)) > PLACES_AT_ONCE:
+                    yield counted(codes)
+        if codes:
+            yield counted(codes)
 
     return found
 
 
 def _phrase_counts(trie: PhraseTrie):
-    """Counts the trie's phrases, by their numbers, in each language."""
+    """Counts the trie's phrases in each language: the counts of ``BLOCK`` phrases to a row."""
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = defaultdict(lambda: np.zeros(trie.size, np.int64))
 
         def results():
             for language, found in totals.items():
-                seen = np.flatnonzero(found)
-                yield pd.DataFrame({"lang": language, "number": seen, "n": found[seen]})
+                blocks = [(language, i, found[i : i + BLOCK].tobytes()) for i in range(0, trie.size, BLOCK) if found[i : i + BLOCK].any()]
+                yield pd.DataFrame(blocks, columns=["lang", "first", "counts"])
             totals.clear()
 
-        for docs in _parts(batches):
-            for language, texts in docs.groupby("lang")["text"]:
-                numbers = Numbering()
-                for _, phrase in trie.matches(number_words(texts, numbers), numbers):
+        for rows in batches:
+            for language, words, names in _texts_of(rows):
+                for _, phrase in trie.matches(words, names):
                     totals[language] += np.bincount(phrase, minlength=trie.size)
                 if len(totals) >= LANGUAGES_AT_ONCE:
                     yield from results()
@@ -194,13 +226,36 @@ def _phrase_counts(trie: PhraseTrie):
     return counts
 
 
-def _named(phrases: np.ndarray, following: np.ndarray | None = None):
+def _summed(phrases: np.ndarray, least: int):
+    """Adds up the blocks of counts, which come in order, and puts phrases in the place of their numbers."""
+
+    def result(key: tuple[str, int], total: np.ndarray) -> pd.DataFrame:
+        often = np.flatnonzero(total >= least)
+        return pd.DataFrame({"lang": key[0], "phrase": phrases[key[1] + often], "n": total[often]})
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, total = None, None
+        for blocks in batches:
+            for language, first, counts in zip(blocks["lang"], blocks["first"], blocks["counts"]):
+                if key == (language, first):
+                    total = total + np.frombuffer(counts, np.int64)
+                else:
+                    if key:
+                        yield result(key, total)
+                    key, total = (language, first), np.frombuffer(counts, np.int64)
+        if key:
+            yield result(key, total)
+
+    return sums
+
+
+def _named(phrases: np.ndarray, following: np.ndarray):
     """Puts phrases in the place of their numbers."""
 
     def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for counts in batches:
-            first, last = divmod(counts.pop("number").to_numpy(), 1 if following is None else len(following))
-            yield counts.assign(phrase=phrases[first] if following is None else phrases[first] + " " + following[last])
+            first, last = divmod(counts["number"].to_numpy(), len(following))
+            yield pd.DataFrame({"phrase": phrases[first] + " " + following[last]})
 
     return named
 
@@ -229,6 +284,7 @@ def phrase_counts(
         return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
     total = F.sum("n").alias("n")
+    texts = saved(texts.mapInPandas(_numbered, "lang string, words binary, names binary"), "texts")
     counted = texts.mapInPandas(_word_counts, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(total)
     counted = saved(counted.where(F.col("phrase").isNull() | (F.col("n") >= least)), "words")
     levels = [counted.where("phrase is not null").select("phrase")]
@@ -239,16 +295,16 @@ def phrase_counts(
             trie = PhraseTrie(phrases)
             for words in _in_parts(last_words, phrases_per_trie):
                 following = Numbering((word.encode(), i) for i, word in enumerate(words))
-                longer = texts.select("text").mapInPandas(_one_word_longer(trie, following, length), "number long, n long")
+                longer = texts.mapInPandas(_one_word_longer(trie, following, length), "number long, n long")
                 longer = longer.groupBy("number").agg(total).where(F.col("n") >= least).select("number")
                 found.append(saved(longer.mapInPandas(_named(phrases, words), "phrase string"), f"phrases-{length}-{len(found)}"))
         levels.append(together(found, "phrase string"))
 
     counts = []
     for phrases in _in_parts(together(levels, "phrase string"), phrases_per_trie):
-        numbered = texts.mapInPandas(_phrase_counts(PhraseTrie(phrases)), "lang string, number long, n long")
-        in_language = numbered.groupBy("lang", "number").agg(total).where(F.col("n") >= least)
-        counts.append(saved(in_language.mapInPandas(_named(phrases), "lang string, phrase string, n long"), f"counts-{len(counts)}"))
+        blocks = texts.mapInPandas(_phrase_counts(PhraseTrie(phrases)), "lang string, first int, counts binary")
+        blocks = blocks.repartition("lang", "first").sortWithinPartitions("lang", "first")
+        counts.append(saved(blocks.mapInPandas(_summed(phrases, least), "lang string, phrase string, n long"), f"counts-{len(counts)}"))
     return together(counts, "lang string, phrase string, n long"), counted.where("phrase is null").select("lang", "n")
 
 

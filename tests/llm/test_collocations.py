@@ -65,7 +65,7 @@ def test_trie_finds_its_phrases_and_no_others():
     trie, numbers = PhraseTrie(phrases), Numbering()
     text = " ".join(rng.choice([*phrases, "other", "."]) for _ in range(3000))
     tokens = text.split(" ")
-    found = {(int(i), n) for n, (at, _) in enumerate(trie.matches(number_words([text], numbers), numbers), 1) for i in at}
+    found = {(int(i), n) for n, (at, _) in enumerate(trie.matches(number_words([text], numbers), list(numbers)), 1) for i in at}
     known = set(phrases)
     assert found == {(i + 1, n) for i in range(len(tokens)) for n in range(1, 5) if " ".join(tokens[i : i + n]) in known and i + n <= len(tokens)}
     assert np.count_nonzero(trie.ends >= 0) == len(phrases)
