@@ -72,9 +72,17 @@ def _typed_records(body: Column) -> Column:
     return _array_of(body, WIRE_TYPED)
 
 
-def _exact(number: Column) -> Column:
-    """A JSON number's text as a decimal, which keeps every digit of a 64-bit integer."""
-    return number.try_cast("decimal(38,6)")
+def _whole(number: Column) -> Column:
+    """The whole part of a JSON number's text as a decimal, which keeps every digit of a 64-bit integer.
+
+    A cast of the text would round, so the fraction is cut off before it. Only
+    numbers with an exponent are cast first, with as many digits after the
+    point as leave room for a 64-bit integer.
+    """
+    scaled = number.try_cast("decimal(38,18)")
+    cut = F.when(scaled < 0, F.ceil(scaled)).otherwise(F.floor(scaled)).cast("decimal(38,0)")
+    plain = F.substring_index(number, ".", 1).try_cast("decimal(38,0)")
+    return F.when(number.contains("e") | number.contains("E"), cut).otherwise(plain)
 
 
 def classify(payloads: DataFrame) -> DataFrame:
@@ -99,7 +107,7 @@ def classify(payloads: DataFrame) -> DataFrame:
         tests = []
         for k in _NUMBER_KEYS:
             raw, val = z["text"][k], z["typed"][k]
-            fits = _exact(raw).between(F.lit(_BIGINT_MIN), F.lit(_BIGINT_MAX))
+            fits = _whole(raw).between(F.lit(_BIGINT_MIN), F.lit(_BIGINT_MAX))
             tests.append(raw.isNotNull() & (val.isNull() | ~F.coalesce(fits, F.lit(False))))
         out = tests[0]
         for t in tests[1:]:
@@ -121,14 +129,13 @@ def classify(payloads: DataFrame) -> DataFrame:
 
 
 def spread(payloads: DataFrame) -> DataFrame:
-    """Deal payloads out into partitions of like size in bytes.
+    """Deal payloads out over tasks.
 
     Parsing bodies is CPU-bound while payload tables are few rows of large
-    text, often in a single file split. Adaptive execution splits and merges
-    the rebalanced partitions by their size, so a task's work stays the same
-    however many payloads there are.
+    text, often in a single file split. Adaptive execution merges small
+    partitions again, but leaves work for every core.
     """
-    return payloads.hint("rebalance")
+    return payloads.repartition(*PAYLOAD_KEY)
 
 
 def payload_validation_of(payloads: DataFrame) -> DataFrame:
@@ -168,7 +175,7 @@ def records_of(classified: DataFrame, release: Column | None = None) -> DataFram
         if wire == WIRE_TIMESTAMP_KEY:
             value = F.to_timestamp_ntz(F.col(f"r.{wire}"), F.lit(SOURCE_TIMESTAMP_FORMAT))
         else:
-            value = _exact(F.col(f"r.{wire}")).cast("bigint")
+            value = _whole(F.col(f"r.{wire}")).cast("bigint")
         cols.append(value.alias(column))
     out = exploded.select(
         *cols,

@@ -136,19 +136,40 @@ def next_ledger_of(diff: DataFrame, outcomes: DataFrame, batch: DataFrame | None
 
 
 def read_ledger(spark: SparkSession, state: RefreshState) -> DataFrame | None:
-    """The newest committed ledger, or None before the first run."""
+    """The newest committed ledger that was not rolled back, or None before the first run."""
+    _, undone = S.undone_versions(spark, state.store)
     if state.ledger_format == "csv":
-        path = versioned.latest_version(spark, state.ledger)
+        path = versioned.latest_version(spark, state.ledger, undone)
         return None if path is None else read_ledger_csv(spark, path)
-    return versioned.read_latest(spark, state.ledger, schema=SCHEMAS["release_ledger"])
+    return versioned.read_latest(spark, state.ledger, schema=SCHEMAS["release_ledger"], undone=undone)
 
 
 def write_ledger(spark: SparkSession, state: RefreshState, ledger: DataFrame) -> str:
-    """Commit a ledger version with only the slice key and release columns."""
-    rows = ledger.select(*R.LEDGER_COLUMNS)
+    """Commit a ledger version with only the slice key and release columns.
+
+    Its commit names the version of the slice index that it belongs to.
+    """
+    rows, index = ledger.select(*R.LEDGER_COLUMNS), str(S.index_version(spark, state.store))
     if state.ledger_format == "csv":
-        return versioned.write_version(spark, state.ledger, lambda path: write_csv(rows, path))
-    return versioned.save_new_version(spark, rows, state.ledger)
+        return versioned.write_version(spark, state.ledger, lambda path: write_csv(rows, path), index)
+    return versioned.save_new_version(spark, rows, state.ledger, index)
+
+
+def roll_back(spark: SparkSession, state: RefreshState, undo_runs: int) -> None:
+    """Bring store and ledger back to where they were before the latest ``undo_runs`` refreshes.
+
+    With fewer refreshes, both go back to where the deployment started. The
+    slices of the undone refreshes are due again. Nothing is deleted, and one
+    record undoes both: a rollback that stops before it has changed nothing.
+    With ``undo_runs`` 0, slices that a stopped refresh left without a ledger
+    are undone.
+    """
+    ledgers = versioned.committed_versions(spark, state.ledger, S.undone_versions(spark, state.store)[1])
+    if not ledgers:
+        raise ValueError(f"{state.root} has no ledger to go back to")
+    target = ledgers[max(0, len(ledgers) - 1 - undo_runs)]
+    index = int(versioned.commit_note(spark, target) or 0)
+    S.undo_versions(spark, state.store, index, state.ledger, versioned.version_number(target))
 
 
 def seed_state(

@@ -34,6 +34,20 @@ def weekly_series(store: DataFrame) -> DataFrame:
     return latest_per_key(keyed, RECORD_KEY, order, [*RECORD_KEY, *order, "market_year"])
 
 
+def series_levels(series: DataFrame, alpha: float = 0.15) -> DataFrame:
+    """``level, weeks_used, last_week`` of each series: its exponentially weighted mean, faded until its date ``newest``."""
+    age = lambda week: F.floor(F.datediff("newest", week) / 7)
+    fading = lambda weeks: F.pow(F.lit(1.0 - alpha), weeks)
+    weight = F.when(F.col("weekly_exports").isNotNull(), fading(age("week_ending_date")))
+    fitted = series.groupBy(*SERIES, "newest").agg(
+        F.max("week_ending_date").alias("last_week"),
+        F.count("weekly_exports").alias("weeks_used"),
+        F.try_divide(F.sum(weight * F.col("weekly_exports")), F.sum(weight)).alias("mean"),
+    )
+    level = F.coalesce(F.col("mean") * fading(age("last_week")), F.lit(0.0))
+    return fitted.select(*SERIES, level.alias("level"), "weeks_used", "last_week")
+
+
 def forecast_exports(series: DataFrame, horizon: int = 4, alpha: float = 0.15) -> DataFrame:
     """Exponentially weighted level of each series, for the ``horizon`` weeks after the newest week of all series.
 
@@ -44,21 +58,13 @@ def forecast_exports(series: DataFrame, horizon: int = 4, alpha: float = 0.15) -
     every series this beats the series' mean and its last value.
     """
     newest = F.lit(series.agg(F.to_date(F.max("week_ending_date")).alias("newest")).first()["newest"]).cast("date")
-    age = lambda week: F.floor(F.datediff(newest, week) / 7)
-    fading = lambda weeks: F.pow(F.lit(1.0 - alpha), weeks)
-    weight = F.when(F.col("weekly_exports").isNotNull(), fading(age("week_ending_date")))
-    fitted = series.groupBy(*SERIES).agg(
-        F.max("week_ending_date").alias("last_week"),
-        F.count("weekly_exports").alias("weeks_used"),
-        F.try_divide(F.sum(weight * F.col("weekly_exports")), F.sum(weight)).alias("mean"),
-    )
-    level = F.coalesce(F.col("mean") * fading(age("last_week")), F.lit(0.0))
+    fitted = series_levels(series.withColumn("newest", newest), alpha)
     steps = fitted.where("weeks_used > 0").select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     return steps.select(
         *SERIES,
         "horizon",
         F.date_add(newest, F.col("horizon") * 7).cast("timestamp_ntz").alias("forecast_week"),
-        level.alias("forecast_exports"),
+        F.col("level").alias("forecast_exports"),
         "weeks_used",
         "last_week",
     )
@@ -69,6 +75,45 @@ def weekly_export_forecast(spark: SparkSession, folder: str, horizon: int = 4) -
     return forecast_exports(weekly_series(Tables(spark, folder)["export_weeks"]), horizon)
 
 
+# A series is tested if it has a record in so many periods before the held-out ones.
+LIVE_PERIODS = 52
+
+
+def backtest_forecast(series: DataFrame, weeks: int = 4) -> DataFrame:
+    """Errors of the forecast over each commodity's last ``weeks`` 7-day periods, had it been made before them.
+
+    Periods count back from the commodity's latest week and include their end,
+    not their start. ``naive_error`` is the error of repeating the last period
+    before the held-out ones. Null exports count as 0 in the actual figures; a
+    period without records is 0. Only earlier records reach the forecast.
+    """
+    latest = series.groupBy("commodity_code").agg(F.max("week_ending_date").alias("latest"))
+    placed = series.join(bounded_broadcast(latest), "commodity_code")
+    past_seconds = F.expr("timestampdiff(SECOND, week_ending_date, latest)")
+    placed = placed.withColumn("period", F.floor(past_seconds / (7 * 86400)))
+    known = placed.where(F.col("period") >= weeks)
+    levels = series_levels(known.withColumn("newest", F.date_sub(F.to_date("latest"), 7 * weeks)))
+
+    exported = lambda period: F.sum(F.when(F.col("period") == period, F.col("weekly_exports")).otherwise(0))
+    periods = [F.coalesce(exported(p), F.lit(0)).alias(f"p{p}") for p in range(weeks + 1)]
+    tested = placed.where(F.col("period") < weeks + LIVE_PERIODS).groupBy(*SERIES).agg(
+        F.max(F.col("period") >= weeks).alias("live"), *periods
+    ).where("live")
+    steps = F.array(*[F.struct(F.lit(weeks - p).alias("horizon"), F.col(f"p{p}").alias("actual")) for p in range(weeks)])
+    each = tested.join(levels, SERIES).select("commodity_code", "level", F.col(f"p{weeks}").alias("naive"), F.inline(steps))
+    return each.groupBy("commodity_code", "horizon").agg(
+        F.count("*").alias("series"),
+        F.sum("actual").alias("actual"),
+        F.avg(F.abs(F.col("actual") - F.col("level"))).alias("forecast_error"),
+        F.avg(F.abs(F.col("actual") - F.col("naive")).cast("double")).alias("naive_error"),
+    )
+
+
+def forecast_backtest(spark: SparkSession, folder: str, weeks: int = 4) -> DataFrame:
+    """Test the weekly export forecast on weeks already known, against repeating the last week."""
+    return backtest_forecast(weekly_series(Tables(spark, folder)["export_weeks"]), weeks)
+
+
 WEEKS_PER_YEAR = 53
 
 

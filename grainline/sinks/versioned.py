@@ -13,10 +13,13 @@ Old versions are kept; pruning them is a retention decision for operators.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Ranges of version numbers, first and last, that readers pass over.
+Undone = Sequence[tuple[int, int]]
+
 _PREFIX = "v"
 _DIGITS = 10
 
@@ -42,10 +45,33 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 COMMIT_MARKER = "_COMMITTED"
 
 
-def commit(spark: SparkSession, path: str) -> None:
-    """Mark the finished write in ``path`` as committed (an empty marker file)."""
-    fs, jpath = _fs(spark, f"{path.rstrip('/')}/{COMMIT_MARKER}")
-    fs.create(jpath, True).close()
+def commit(spark: SparkSession, path: str, note: str = "") -> None:
+    """Mark the finished write in ``path`` as committed, by a marker file that holds ``note``.
+
+    The marker is renamed into place, so it is there with its note or not at all.
+    """
+    fs, marker = _fs(spark, f"{path.rstrip('/')}/{COMMIT_MARKER}")
+    _, draft = _fs(spark, f"{path.rstrip('/')}/{COMMIT_MARKER}.draft")
+    out = fs.create(draft, True)
+    out.write(bytearray(note.encode()))
+    out.close()
+    if not fs.rename(draft, marker):
+        raise RuntimeError(f"could not commit {path}")
+
+
+def commit_note(spark: SparkSession, path: str) -> str:
+    """The note that the version in ``path`` was committed with."""
+    fs, marker = _fs(spark, f"{path.rstrip('/')}/{COMMIT_MARKER}")
+    stream = fs.open(marker)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def version_number(path: str) -> int:
+    """The number in a version's path."""
+    return int(path.rstrip("/").rsplit("/", 1)[-1][len(_PREFIX) :])
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
@@ -66,14 +92,22 @@ def _versions(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
     return sorted(out)
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Paths of all committed versions under ``root``, oldest first."""
-    return [path for _, path, ok in _versions(spark, root) if ok]
+def last_number(spark: SparkSession, root: str) -> int:
+    """The highest number of any version under ``root``, committed or not; 0 without one."""
+    return max((number for number, _, _ in _versions(spark, root)), default=0)
+
+
+def committed_versions(spark: SparkSession, root: str, undone: Undone = ()) -> list[str]:
+    """Paths of all committed versions under ``root``, oldest first, but those in a range of ``undone``."""
+    return [
+        path for number, path, ok in _versions(spark, root)
+        if ok and not any(first <= number <= last for first, last in undone)
+    ]
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest committed version under ``root``, or None."""
-    committed = committed_versions(spark, root)
+def latest_version(spark: SparkSession, root: str, undone: Undone = ()) -> str | None:
+    """Path of the newest committed version under ``root`` that is not ``undone``, or None."""
+    committed = committed_versions(spark, root, undone)
     return committed[-1] if committed else None
 
 
@@ -90,14 +124,14 @@ def next_version_path(spark: SparkSession, root: str) -> str:
 
 
 def write_version(
-    spark: SparkSession, root: str, write: Callable[[str], None]
+    spark: SparkSession, root: str, write: Callable[[str], None], note: str = ""
 ) -> str:
-    """Run ``write(path)`` against a fresh version folder and return the path."""
+    """Run ``write(path)`` against a fresh version folder, commit it with ``note`` and return the path."""
     path = next_version_path(spark, root)
     write(path)
     if not path_exists(spark, path):
         raise RuntimeError(f"write to {path} produced nothing")
-    commit(spark, path)
+    commit(spark, path, note)
     return path
 
 
@@ -106,16 +140,16 @@ def parquet_writer(df: DataFrame) -> Callable[[str], None]:
     return lambda path: df.write.mode("errorifexists").parquet(path)
 
 
-def save_new_version(spark: SparkSession, df: DataFrame, root: str) -> str:
+def save_new_version(spark: SparkSession, df: DataFrame, root: str, note: str = "") -> str:
     """Write ``df`` as the next Parquet version of ``root``."""
-    return write_version(spark, root, parquet_writer(df))
+    return write_version(spark, root, parquet_writer(df), note)
 
 
 def read_latest(
-    spark: SparkSession, root: str, schema=None, fmt: str = "parquet", **options
+    spark: SparkSession, root: str, schema=None, fmt: str = "parquet", undone: Undone = (), **options
 ) -> DataFrame | None:
-    """The newest committed version of a table, or None when there is none."""
-    path = latest_version(spark, root)
+    """The newest committed version of a table that is not ``undone``, or None when there is none."""
+    path = latest_version(spark, root, undone)
     if path is None:
         return None
     reader = spark.read.format(fmt).options(**options)

@@ -203,7 +203,7 @@ def test_keyed_fetch_retries_and_lands(spark, tmp_path):
     )
     landed = land_fetched(spark, fetched, str(tmp_path / "landing"))
     got = {(r["commodity_code"], r["http_status"], r["attempts"], r["body"]) for r in landed.collect()}
-    assert got == {(1, 200, 3, '[{"commodityCode":1}]'), (2, 200, 3, "[]"), (3, 404, 3, None)}
+    assert got == {(1, 200, 3, '[{"commodityCode":1}]'), (2, 200, 3, "[]"), (3, 404, 4, None)}  # asked for once, and three times more
     assert fetched_payloads(landed).count() == 2
 
 
