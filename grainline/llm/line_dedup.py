@@ -140,19 +140,22 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = 5) ->
     return repeated.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("repeated"))
 
 
-def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = 5) -> DataFrame:
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = 5, least_left: float = 0.0) -> DataFrame:
     """``docs`` without the lines that repeat earlier ones; every row and all columns stay.
 
-    See :func:`repeated_lines`. A text can become empty; a null one stays null.
-    A column ``n_chars`` is brought up to date.
+    See :func:`repeated_lines`. A text that keeps less than ``least_left`` of
+    its characters becomes empty: what is left of a near copy are the few
+    lines that were changed in it, and those are scraps without the others. A
+    null text stays null. A column ``n_chars`` is brought up to date.
     """
-    found = repeated_lines(spark, docs, min_words).select(
-        F.col("doc_id").alias("repeating_id"), F.col("text_hash").alias("repeating_hash"), F.col("repeated").alias("repeated_lines")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("repeating_id")) & (F.xxhash64("text") == F.col("repeating_hash"))
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("repeated_lines", i))
-    text = F.when(F.col("repeated_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    changed = docs.join(found, same, "left").withColumn("text", text)
+    found = repeated_lines(spark, docs, min_words)
+    rows, text = docs.select(F.struct("*").alias("row")), F.col("row.text")
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64(text) == F.col("text_hash"))
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("repeated", i)), "\n")
+    enough = let(kept, lambda left: F.when(F.length(left) >= least_left * F.length(text), left).otherwise(""))
+    changed = {"text": F.when(F.col("repeated").isNull(), text).otherwise(enough)}
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+        changed["n_chars"] = F.length(F.col("new_text")).cast(docs.schema["n_chars"].dataType)
+    joined = rows.join(found, same, "left").withColumn("new_text", changed["text"])
+    changed["text"] = F.col("new_text")
+    return joined.select(*[changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])

@@ -3,21 +3,23 @@
 Sizes are summed per source, the budget is shared out by weight, and the
 quotient of the two is the source's repetition rate. Each document is taken
 the whole part of the rate times, and once more with a probability equal to
-the rest.
+the rest, by a draw that a hash of its id decides. For each source, of several
+seeds for the hash the one is used whose sum comes closest to the target.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grainline.llm.text import words_of
+from grainline.operators.joins import bounded_broadcast
 from grainline.session import workspace
 
-# Documents of a source that are drawn together; larger sources are split.
-STRATUM_DOCUMENTS = 4_000
+# Seeds tried for each source.
+SEEDS = 64
 
 
 def _ranked_sources(spark: SparkSession, totals: DataFrame, path: str) -> DataFrame:
@@ -39,7 +41,7 @@ def _ranked_sources(spark: SparkSession, totals: DataFrame, path: str) -> DataFr
 def source_targets(
     spark: SparkSession, sized: DataFrame, weights: Sequence[float], budget_share: float, max_repeats: float
 ) -> DataFrame:
-    """``(source, documents, source_size, target)`` for rows of ``(source, size)``.
+    """``(source, source_size, target)`` for rows of ``(source, size)``.
 
     Sources take the ``weights`` in turn, in code-point order with null last,
     and share ``budget_share`` times all sizes by them. A target stops at
@@ -48,11 +50,11 @@ def source_targets(
     """
     root = workspace(spark, "mixing")
     totals = sized.groupBy("source").agg(
-        F.count("*").alias("documents"), F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("source_size")
+        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("source_size")
     )
     turn = F.array(*[F.lit(float(w)) for w in weights])[F.pmod("place", F.lit(len(weights))).cast("int")]
     limits = _ranked_sources(spark, totals, f"{root}/totals").select(
-        "source", "documents", "source_size", turn.alias("weight"), (F.col("source_size") * max_repeats).alias("limit")
+        "source", "source_size", turn.alias("weight"), (F.col("source_size") * max_repeats).alias("limit")
     )
     limits.write.parquet(f"{root}/limits")
     limits = spark.read.parquet(f"{root}/limits")
@@ -69,34 +71,56 @@ def source_targets(
             break
         level = higher
     return limits.select(
-        "source", "documents", "source_size", F.least("limit", F.col("weight") * level).alias("target")
+        "source", "source_size", F.least("limit", F.col("weight") * level).alias("target")
     )
 
 
-def with_copies(docs: DataFrame, targets: DataFrame, size: str, seed: int) -> DataFrame:
-    """``docs`` with ``source_size``, ``target`` and ``copies``, the times each row is taken.
+def _drawn(seed: int, number: Column, part: Column) -> Column:
+    """Whether a document gets the copy that ``part`` of its source's documents get."""
+    return F.pmod(F.xxhash64(F.lit(seed), number, "doc_id", "size"), F.lit(1 << 30)) / float(1 << 30) < part
 
-    The draw is seeded by hashes, so that it comes out alike in every run.
-    Within a source, documents are drawn in order of size at even steps from a
-    hashed start: each has the right probability, and neighbours balance each
-    other, which keeps the sum of sizes close to the target.
+
+def repetition_rates(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """``targets`` with each source's repetition rate (``whole`` and ``part``) and the ``number`` of its seed.
+
+    All seeds are tried in one pass over the sizes; each source gets the one
+    that brings its sum closest to the target.
     """
-    by_source = targets.select(F.col("source").alias("target_source"), "documents", "source_size", "target")
-    joined = docs.join(by_source, F.col("source").eqNullSafe(F.col("target_source")))
-    mark = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    strata = F.ceil(F.col("documents") / STRATUM_DOCUMENTS)
-    start = F.pmod(F.xxhash64(F.lit(seed), "source", "stratum"), F.lit(1 << 30)) / float(1 << 30)
-    nth = F.row_number().over(Window.partitionBy("source", "stratum").orderBy(size, "mark", "doc_id"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    part = F.col("rate") - F.floor("rate")
-    drawn = F.floor(F.col("start") + part * F.col("nth")) - F.floor(F.col("start") + part * (F.col("nth") - 1))
-    return (
-        joined.withColumns({"rate": rate, "mark": mark})
-        .withColumn("stratum", F.pmod("mark", strata))
-        .withColumns({"nth": nth, "start": start})
-        .withColumn("copies", (F.floor("rate") + drawn).cast("int"))
-        .drop("target_source", "documents", "rate", "mark", "stratum", "nth", "start")
+    rates = targets.select(
+        F.col("source").alias("rated"), "source_size", "target", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("part")
     )
+    drawn = [F.coalesce(F.sum(F.when(_drawn(seed, F.lit(i), F.col("part")), F.col("size"))), F.lit(0)) for i in range(SEEDS)]
+    wanted = F.first(F.col("part") * F.col("source_size"))
+    misses = F.array(*[F.struct(F.abs(total - wanted).alias("miss"), F.lit(i).alias("number")) for i, total in enumerate(drawn)])
+    tried = sized.join(bounded_broadcast(rates), F.col("source").eqNullSafe(F.col("rated")))
+    chosen = tried.groupBy(F.col("source").alias("seeded")).agg(F.array_min(misses)["number"].alias("number"))
+    return rates.join(chosen, F.col("rated").eqNullSafe(F.col("seeded"))).drop("seeded")
+
+
+def with_copies(sized: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
+    """``sized`` with ``source_size``, ``target`` and ``copies``, the times each row is taken.
+
+    Every draw is decided by a hash of the document's id, its size and the
+    source's seed, so it comes out alike in every run.
+    """
+    copies = F.col("whole") + _drawn(seed, F.col("number"), F.col("part")).cast("int")
+    joined = sized.join(bounded_broadcast(rates), F.col("source").eqNullSafe(F.col("rated")))
+    return joined.withColumn("copies", copies.cast("int")).drop("rated", "whole", "part", "number")
+
+
+def _size() -> Column:
+    return F.size(words_of(F.col("text"))).cast("long").alias("size")
+
+
+def _sizes_and_rates(
+    spark: SparkSession, docs: DataFrame, weights: Sequence[float], budget_share: float, max_repeats: float, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    root = workspace(spark, "mixing")
+    docs.select("doc_id", "source", _size()).write.parquet(f"{root}/sizes")
+    sized = spark.read.parquet(f"{root}/sizes")
+    repetition_rates(sized, source_targets(spark, sized, weights, budget_share, max_repeats), seed).write.parquet(f"{root}/rates")
+    return sized, spark.read.parquet(f"{root}/rates")
 
 
 def mixing_plan(
@@ -110,15 +134,11 @@ def mixing_plan(
     """How often the mix takes each document: ``doc_id, size, source_size, target, copies``.
 
     Size is the number of words. A null or blank text has size 0 and a null
-    source is a source of its own. Repeated rows are drawn each for itself.
+    source is a source of its own. Rows with the same id and size are drawn alike.
     Other columns are not read.
     """
-    sized = docs.select("doc_id", "source", F.size(words_of(F.col("text"))).cast("long").alias("size"))
-    path = f"{workspace(spark, 'mixing')}/sizes"
-    sized.write.parquet(path)
-    sized = spark.read.parquet(path)
-    targets = source_targets(spark, sized, weights, budget_share, max_repeats)
-    return with_copies(sized, targets, "size", seed).select("doc_id", "size", "source_size", "target", "copies")
+    sized, rates = _sizes_and_rates(spark, docs, weights, budget_share, max_repeats, seed)
+    return with_copies(sized, rates, seed).select("doc_id", "size", "source_size", "target", "copies")
 
 
 def mix_sources(
@@ -131,11 +151,14 @@ def mix_sources(
 ) -> DataFrame:
     """The mixed documents: each row of ``docs`` as often as the mix takes it, with all its columns.
 
-    The same documents are taken as in :func:`mixing_plan` with the same settings.
+    The same documents are taken as in :func:`mixing_plan` with the same
+    settings. They come in random order, so that sources are mixed throughout
+    and the copies of a document lie apart.
     """
-    columns = docs.columns
-    row = docs.select("doc_id", "source", F.size(words_of(F.col("text"))).cast("long").alias("size"), F.struct("*").alias("row"))
-    targets = source_targets(spark, row.select("source", "size"), weights, budget_share, max_repeats)
-    taken = with_copies(row, targets, "size", seed).where("copies > 0")
-    repeated = taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*[F.col("row")[name].alias(name) for name in columns])
+    _, rates = _sizes_and_rates(spark, docs, weights, budget_share, max_repeats, seed)
+    rows = docs.select("doc_id", "source", _size(), F.struct("*").alias("row"))
+    taken = with_copies(rows, rates, seed).where("copies > 0")
+    copies = taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    place = F.xxhash64(F.lit(seed), "copy", "row.doc_id", "row.text")
+    shuffled = copies.withColumn("place", place).repartition("place").sortWithinPartitions("place")
+    return shuffled.select(*[F.col("row")[name].alias(name) for name in docs.columns])

@@ -19,6 +19,8 @@ from grainline.llm.text import read_documents
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 TOXIC_SCORE = 0.3
+# What a text must keep of its characters when repeated lines go, or the rest goes too.
+LEAST_LEFT = 0.2
 
 
 def tokenizer_file() -> str:

@@ -194,8 +194,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, shingle_words: int, m
     which of them to prefer; of rows that repeat the chosen ``doc_id``, all stay.
     """
     groups = near_duplicate_groups(spark, docs, shingle_words, max_bits)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.alias("all_rows").join(dropped.alias("dropped"), F.expr("all_rows.doc_id = dropped.doc_id"), "left_anti")
 
 
 ship_by_value(__name__)
