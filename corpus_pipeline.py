@@ -2,7 +2,9 @@
 
 ``run(spark, folder)`` applies the stages to the ``documents`` table. Each
 stage works on all that the one before it kept, written and read again, so a
-lost executor never costs more than the running stage.
+lost executor never costs more than the running stage. Null texts pass every
+stage as if they were empty; of all empty ones, near-duplicate removal keeps
+the first.
 """
 
 from __future__ import annotations
@@ -20,8 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that an earlier one has."""
-    return line_dedup.drop_repeated_lines(spark, docs)
+    """Documents without the lines that an earlier one has; near copies become empty, and go in the next stage."""
+    return line_dedup.drop_repeated_lines(spark, docs, least_left=queries.LEAST_LEFT)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
