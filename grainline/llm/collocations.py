@@ -33,7 +33,9 @@ PHRASES_PER_TRIE = 1_000_000
 LANGUAGES_AT_ONCE = 16
 # Phrases whose counts travel in one row, and places of phrases a task gathers before it counts them.
 BLOCK = 4096
-PLACES_AT_ONCE = 4_000_000
+PLACES_AT_ONCE = 2_000_000
+# Slices of numbered texts, of some megabytes each, that a task holds at once.
+SLICES_AT_ONCE = 8
 UNKNOWN_LANGUAGE = "und"
 
 _BREAK = b"."
@@ -284,7 +286,12 @@ def phrase_counts(
         return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
     total = F.sum("n").alias("n")
-    texts = saved(texts.mapInPandas(_numbered, "lang string, words binary, names binary"), "texts")
+    texts.mapInPandas(_numbered, "lang string, words binary, names binary").write.parquet(f"{root}/texts")
+    # A row of numbered texts is large, so they are read in a session of their own with small batches.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(SLICES_AT_ONCE))
+    texts = session.read.parquet(f"{root}/texts")
     counted = texts.mapInPandas(_word_counts, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(total)
     counted = saved(counted.where(F.col("phrase").isNull() | (F.col("n") >= least)), "words")
     levels = [counted.where("phrase is not null").select("phrase")]
@@ -297,6 +304,7 @@ def phrase_counts(
                 following = Numbering((word.encode(), i) for i, word in enumerate(words))
                 longer = texts.mapInPandas(_one_word_longer(trie, following, length), "number long, n long")
                 longer = longer.groupBy("number").agg(total).where(F.col("n") >= least).select("number")
+                longer = saved(longer, f"numbers-{length}-{len(found)}")
                 found.append(saved(longer.mapInPandas(_named(phrases, words), "phrase string"), f"phrases-{length}-{len(found)}"))
         levels.append(together(found, "phrase string"))
 
