@@ -33,9 +33,10 @@ PHRASES_PER_TRIE = 1_000_000
 LANGUAGES_AT_ONCE = 16
 # Phrases whose counts travel in one row, and places of phrases a task gathers before it counts them.
 BLOCK = 4096
-PLACES_AT_ONCE = 2_000_000
-# Slices of numbered texts, of some megabytes each, that a task holds at once.
-SLICES_AT_ONCE = 8
+PLACES_AT_ONCE = 1_000_000
+# Characters that are numbered together, and how many such slices a task holds at once.
+SLICE_CHARACTERS = 1 << 20
+SLICES_AT_ONCE = 4
 UNKNOWN_LANGUAGE = "und"
 
 _BREAK = b"."
@@ -152,7 +153,7 @@ class PhraseTrie:
 def _numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Texts as numbers of words, with the words that these stand for; a row for some texts of one language."""
     for docs in batches:
-        for part in in_slices(docs, docs["text"]):
+        for part in in_slices(docs, docs["text"], SLICE_CHARACTERS):
             for language, texts in part.groupby("lang")["text"]:
                 numbers = Numbering()
                 words = number_words(texts, numbers)
