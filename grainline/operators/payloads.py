@@ -26,6 +26,7 @@ from grainline.functions.time import SOURCE_TIMESTAMP_FORMAT, is_source_timestam
 from grainline.operators.joins import bounded_broadcast
 from grainline.schemas import (
     SLICE_KEY,
+    WIRE_EXACT,
     WIRE_KEYS,
     WIRE_TEXT,
     WIRE_TIMESTAMP_KEY,
@@ -37,6 +38,8 @@ PAYLOAD_KEY = [*SLICE_KEY, "fetched_at"]
 STATUSES = ["malformed_json", "undeclared_key", "bad_timestamp", "bad_number", "empty", "ok"]
 
 _NUMBER_KEYS = [k for k in WIRE_KEYS if k != WIRE_TIMESTAMP_KEY]
+# A number with a fraction and so many digits that the nearest double may have another whole part, or an exponent.
+_LONG_FRACTION = r"[0-9]{15}\.[0-9]|\.[0-9]{15}|[0-9][eE][-+0-9]"
 _BIGINT_MIN, _BIGINT_MAX = -(2**63), 2**63 - 1
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -72,24 +75,28 @@ def _typed_records(body: Column) -> Column:
     return _array_of(body, WIRE_TYPED)
 
 
-def _whole(number: Column) -> Column:
-    """The whole part of a JSON number's text as a decimal, which keeps every digit of a 64-bit integer.
+def _exact_records(body: Column) -> Column:
+    """Each object's numbers with all digits, for bodies with a number that a double may not hold; else no objects."""
+    none = F.from_json(F.lit("[]"), ArrayType(WIRE_EXACT))
+    return F.when(body.rlike(_LONG_FRACTION), _array_of(body, WIRE_EXACT)).otherwise(none)
 
-    A cast of the text would round, so the fraction is cut off before it. Only
-    numbers with an exponent are cast first, with as many digits after the
-    point as leave room for a 64-bit integer.
+
+def _whole(text: Column, exact: Column) -> Column:
+    """The whole part of a JSON number, from its ``exact`` value where there is one, else from its text.
+
+    A cast of the text to a whole number would round, so the fraction is cut off first.
     """
-    scaled = number.try_cast("decimal(38,18)")
-    cut = F.when(scaled < 0, F.ceil(scaled)).otherwise(F.floor(scaled)).cast("decimal(38,0)")
-    plain = F.substring_index(number, ".", 1).try_cast("decimal(38,0)")
-    return F.when(number.contains("e") | number.contains("E"), cut).otherwise(plain)
+    cut = lambda number: F.when(number < 0, F.ceil(number)).otherwise(F.floor(number)).cast("decimal(38,0)")
+    plain = F.substring_index(text, ".", 1).try_cast("decimal(38,0)")
+    from_text = F.when(text.contains("E"), cut(text.try_cast("decimal(38,18)"))).otherwise(plain)
+    return F.coalesce(cut(exact), from_text)
 
 
 def classify(payloads: DataFrame) -> DataFrame:
     """Add ``status`` and ``records`` (object count, null when malformed) to each payload."""
     # Each form of the body is parsed once, into a column that the tests share.
     body = F.col("body")
-    parsed = payloads.withColumns({"_objects": objects_of(body), "_text": _text_records(body), "_typed": _typed_records(body)})
+    parsed = payloads.withColumns({"_objects": objects_of(body), "_text": _text_records(body), "_typed": _typed_records(body), "_exact": _exact_records(body)})
     objs, text, typed = F.col("_objects"), F.col("_text"), F.col("_typed")
     allowed = F.array(*[F.lit(k) for k in WIRE_KEYS])
     not_object = F.exists(objs, lambda e: e.isNull() | F.json_object_keys(e).isNull())
@@ -107,14 +114,14 @@ def classify(payloads: DataFrame) -> DataFrame:
         tests = []
         for k in _NUMBER_KEYS:
             raw, val = z["text"][k], z["typed"][k]
-            fits = _whole(raw).between(F.lit(_BIGINT_MIN), F.lit(_BIGINT_MAX))
+            fits = _whole(raw, z["exact"][k]).between(F.lit(_BIGINT_MIN), F.lit(_BIGINT_MAX))
             tests.append(raw.isNotNull() & (val.isNull() | ~F.coalesce(fits, F.lit(False))))
         out = tests[0]
         for t in tests[1:]:
             out = out | t
         return out
 
-    zipped = F.arrays_zip(text.alias("text"), typed.alias("typed"))
+    zipped = F.arrays_zip(text.alias("text"), typed.alias("typed"), F.col("_exact").alias("exact"))
     bad_number = F.exists(zipped, _bad_number)
     status = (
         F.when(malformed, "malformed_json")
@@ -125,7 +132,7 @@ def classify(payloads: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     records = F.when(F.col("status") != "malformed_json", F.size(objs).cast("bigint"))
-    return parsed.withColumn("status", status).withColumn("records", records).drop("_objects", "_text", "_typed")
+    return parsed.withColumn("status", status).withColumn("records", records).drop("_objects", "_text", "_typed", "_exact")
 
 
 def spread(payloads: DataFrame) -> DataFrame:
@@ -168,14 +175,14 @@ def records_of(classified: DataFrame, release: Column | None = None) -> DataFram
     exploded = ok.select(
         *SLICE_KEY,
         *(["_release"] if release is not None else []),
-        F.explode(_text_records(F.col("body"))).alias("r"),
+        F.explode(F.arrays_zip(_text_records(F.col("body")).alias("text"), _exact_records(F.col("body")).alias("exact"))).alias("r"),
     )
     cols = []
     for wire, column in WIRE_TO_COLUMN.items():
         if wire == WIRE_TIMESTAMP_KEY:
-            value = F.to_timestamp_ntz(F.col(f"r.{wire}"), F.lit(SOURCE_TIMESTAMP_FORMAT))
+            value = F.to_timestamp_ntz(F.col(f"r.text.{wire}"), F.lit(SOURCE_TIMESTAMP_FORMAT))
         else:
-            value = _whole(F.col(f"r.{wire}")).cast("bigint")
+            value = _whole(F.col(f"r.text.{wire}"), F.col(f"r.exact.{wire}")).cast("bigint")
         cols.append(value.alias(column))
     out = exploded.select(
         *cols,

@@ -113,6 +113,8 @@ WIRE_TYPED = T.StructType(
 # The same keys with every value kept as its JSON text, to tell a JSON null
 # from a value of the wrong JSON type.
 WIRE_TEXT = T.StructType([T.StructField(k, T.StringType()) for k in WIRE_KEYS])
+# The numbers with all their digits. A text would hold the nearest double of a number with a fraction.
+WIRE_EXACT = T.StructType([T.StructField(k, T.DecimalType(38, 18)) for k in WIRE_KEYS if k != WIRE_TIMESTAMP_KEY])
 
 
 def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFrame:

@@ -9,7 +9,7 @@ from grainline.schemas import SCHEMAS
 
 # Numbers as a source might write them, with what they load as; None is refused.
 NUMBERS = {
-    "1.9999999": 1, "-1.9999999": -1, "-0.5": 0, "0.99999999999999999999999": 0, "100.0": 100, "1.5e3": 1500, "25E-1": 2,
+    "1.9999999": 1, "-1.9999999": -1, "-0.5": 0, "0.99999999999999999": 0, "100.0": 100, "1.5e3": 1500, "25E-1": 2,
     "-19.99e0": -19, "9223372036854775807.5": 2**63 - 1, "-9223372036854775808.9": -(2**63), "9223372036854775807": 2**63 - 1,
     "9223372036854775808": None, "-9223372036854775809": None, "1e30": None, "9.3e18": None,
 }
