@@ -34,9 +34,13 @@ LANGUAGES_AT_ONCE = 16
 # Phrases whose counts travel in one row, and places of phrases a task gathers before it counts them.
 BLOCK = 4096
 PLACES_AT_ONCE = 1_000_000
+# Rows in one batch of results.
+ROWS_AT_ONCE = 1 << 16
 # Characters that are numbered together, and how many such slices a task holds at once.
 SLICE_CHARACTERS = 1 << 20
 SLICES_AT_ONCE = 4
+# Parquet looks at a page's size only after 100 rows unless told otherwise; that many slices fill memory.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "4", "parquet.block.size.row.check.min": "4"}
 UNKNOWN_LANGUAGE = "und"
 
 _BREAK = b"."
@@ -180,13 +184,18 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([pd.DataFrame(totals, columns=words.columns), words[1:]])
 
 
-def _one_word_longer(trie: PhraseTrie, following: Numbering, length: int):
-    """Counts phrases of ``length`` words: one of the trie's and one of the ``following`` words, numbered together."""
+def _one_word_longer(trie: PhraseTrie, following: Numbering, length: int, all_in_trie: bool):
+    """Counts phrases of ``length`` words: one of the trie's and one of the ``following`` words, numbered together.
 
-    def counted(codes: list[np.ndarray]) -> pd.DataFrame:
+    The trie's phrases have a word less. A frequent phrase both starts and ends with a
+    frequent one; the end is looked up only if the trie has all of them.
+    """
+
+    def counted(codes: list[np.ndarray]) -> Iterator[pd.DataFrame]:
         seen, count = np.unique(np.concatenate(codes), return_counts=True)
         codes.clear()
-        return pd.DataFrame({"number": seen, "n": count})
+        for i in range(0, len(seen), ROWS_AT_ONCE):
+            yield pd.DataFrame({"number": seen[i : i + ROWS_AT_ONCE], "n": count[i : i + ROWS_AT_ONCE]})
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = []
@@ -195,13 +204,18 @@ def _one_word_longer(trie: PhraseTrie, following: Numbering, length: int):
                 follower = np.fromiter((following.get(name, -1) for name in names), np.int64, len(names))
                 for n, (at, phrase) in enumerate(trie.matches(words, names), 1):
                     if n == length - 1:
+                        if all_in_trie:
+                            starts = np.zeros(len(words) + 1, bool)
+                            starts[at] = True
+                            own = starts[at + 1]
+                            at, phrase = at[own], phrase[own]
                         after = follower[words[at + n]]
                         codes.append((phrase * np.int64(len(following)) + after)[after >= 0])
                         break
                 if sum(map(len, codes)) > PLACES_AT_ONCE:
-                    yield counted(codes)
+                    yield from counted(codes)
         if codes:
-            yield counted(codes)
+            yield from counted(codes)
 
     return found
 
@@ -287,7 +301,7 @@ def phrase_counts(
         return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
     total = F.sum("n").alias("n")
-    texts.mapInPandas(_numbered, "lang string, words binary, names binary").write.parquet(f"{root}/texts")
+    texts.mapInPandas(_numbered, "lang string, words binary, names binary").write.options(**LARGE_ROWS).parquet(f"{root}/texts")
     # A row of numbered texts is large, so they are read in a session of their own with small batches.
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
@@ -299,11 +313,12 @@ def phrase_counts(
     for length in range(2, max_words + 1):
         last_words = levels[-1].select(F.substring_index("phrase", " ", -1).alias("phrase")).distinct()
         found = []
+        all_in_trie = levels[-1].count() <= phrases_per_trie
         for phrases in _in_parts(levels[-1], phrases_per_trie):
             trie = PhraseTrie(phrases)
             for words in _in_parts(last_words, phrases_per_trie):
                 following = Numbering((word.encode(), i) for i, word in enumerate(words))
-                longer = texts.mapInPandas(_one_word_longer(trie, following, length), "number long, n long")
+                longer = texts.mapInPandas(_one_word_longer(trie, following, length, all_in_trie), "number long, n long")
                 longer = longer.groupBy("number").agg(total).where(F.col("n") >= least).select("number")
                 longer = saved(longer, f"numbers-{length}-{len(found)}")
                 found.append(saved(longer.mapInPandas(_named(phrases, words), "phrase string"), f"phrases-{length}-{len(found)}"))
