@@ -46,7 +46,11 @@ def row_multiplicity(store: DataFrame) -> DataFrame:
 
 def composite_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Record keys (commodity, country, week) held by more than one stored row."""
-    store = Tables(spark, folder)["export_weeks"]
+    return repeated_keys(Tables(spark, folder)["export_weeks"])
+
+
+def repeated_keys(store: DataFrame) -> DataFrame:
+    """Complete record keys that several rows of ``store`` hold, with the number of rows and of distinct rows."""
     keyed = store.where(
         F.col("commodity_code").isNotNull()
         & F.col("country_code").isNotNull()
@@ -239,6 +243,49 @@ def sheet_name_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Longest piece that a name is cut into to look for similar ones.
+_PIECE = 4
+
+
+def nearest_names(sheet: DataFrame, commodities: DataFrame) -> DataFrame:
+    """For each sheet name that no commodity has, the commodity whose name is nearest.
+
+    Case and surrounding white space do not count. Names are near if at most a
+    fifth of the longer one's characters must be changed. Then at most a
+    quarter of the commodity's ``m`` characters are, so of ``m // 4 + 1``
+    pieces one is left unchanged and hardly moved: only names that share such
+    a piece are compared. Null names are left out; a name without a near
+    commodity has nulls.
+    """
+    known = commodities.where(F.col("commodity_name").isNotNull()).select("commodity_code", "commodity_name")
+    names = sheet.where(F.col("name").isNotNull()).select("name").distinct()
+    names = names.join(known, F.col("name") == F.col("commodity_name"), "left_anti")
+
+    start, size, edits = F.col("start"), F.char_length("own"), F.floor(F.char_length("other") / _PIECE).cast("int")
+    own = names.withColumn("own", _squash(F.col("name")))
+    own = own.withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(size, F.lit(1)))))
+    own = own.withColumn("length", F.explode(F.sequence(F.lit(1), F.least(F.greatest(size - start + 1, F.lit(1)), F.lit(_PIECE)))))
+    own = own.select("name", "own", "start", F.substring("own", start, F.col("length")).alias("piece"))
+
+    border = lambda i: F.floor(i * F.char_length("other") / (edits + 1)).cast("int")
+    other = known.withColumn("other", _squash(F.col("commodity_name"))).withColumn("i", F.explode(F.sequence(F.lit(0), edits)))
+    other = other.withColumn("other_start", border(F.col("i")) + 1)
+    other = other.withColumn("piece", F.substring("other", F.col("other_start"), border(F.col("i") + 1) + 1 - F.col("other_start")))
+
+    close = (F.abs(start - F.col("other_start")) <= edits) & (F.abs(size - F.char_length("other")) <= edits)
+    pairs = own.join(other, "piece").where(close).select("name", "own", "commodity_code", "commodity_name", "other").distinct()
+    pairs = pairs.withColumn("distance", F.levenshtein("own", "other"))
+    near = pairs.where(F.col("distance") * 5 <= F.greatest(size, F.char_length("other")))
+    best = near.groupBy("name").agg(F.min(F.struct("distance", "commodity_code", "commodity_name")).alias("best"))
+    return names.join(best, "name", "left").select("name", "best.commodity_code", "best.commodity_name", "best.distance")
+
+
+def sheet_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The commodity that each unmatched name of the curated sheet most probably means."""
+    t = Tables(spark, folder)
+    return nearest_names(t["category_sheet"], t["commodities"])
+
+
 NOT_NULL_CHECK_SQL = """
 select 'commodity_code' as column_name, count(*) filter (where commodity_code is null) as failures,
     case when count(*) filter (where commodity_code is null) > 0 then 'warn' else 'pass' end as status

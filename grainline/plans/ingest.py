@@ -91,6 +91,21 @@ class RefreshState:
         return f"{self.root}/tables/{name}"
 
 
+@dataclass(frozen=True)
+class StagedRefresh:
+    """What a refresh will change, worked out and landed before the store or the ledger changes."""
+
+    token: str
+    diff: DataFrame
+    outcomes: DataFrame
+    records: DataFrame
+
+    @property
+    def touched(self) -> DataFrame:
+        """The slices that get new rows or lose theirs."""
+        return self.outcomes.where(F.col("outcome").isin(*TOUCHING_OUTCOMES))
+
+
 # --- pure plans -------------------------------------------------------------------
 
 
@@ -206,14 +221,14 @@ def land_payloads(spark: SparkSession, chosen: DataFrame, path: str) -> DataFram
     )
 
 
-def run_incremental_refresh(
+def stage_refresh(
     spark: SparkSession,
     state: RefreshState,
     manifest: DataFrame,
     payloads: DataFrame,
     only: DataFrame | None = None,
-) -> DataFrame:
-    """Run one incremental refresh and return its outcomes (one row per work-list slice).
+) -> StagedRefresh:
+    """Land and validate the payloads of the changed slices; store and ledger stay as they are.
 
     ``only`` restricts the work list to the given slice keys (a batch).
     """
@@ -240,11 +255,24 @@ def run_incremental_refresh(
         landed.join(valid, P.PAYLOAD_KEY, "left_semi").join(releases, SLICE_KEY, "inner"),
         F.col("_rel"),
     )
-    touched = outcomes.where(F.col("outcome").isin(*TOUCHING_OUTCOMES))
-    S.replace_slices(spark, state.store, touched, new_records, token)
+    return StagedRefresh(token, diff, outcomes, new_records)
 
-    write_ledger(spark, state, next_ledger_of(diff, outcomes, only))
-    return outcomes.select(*OUTCOME_COLUMNS)
+
+def run_incremental_refresh(
+    spark: SparkSession,
+    state: RefreshState,
+    manifest: DataFrame,
+    payloads: DataFrame,
+    only: DataFrame | None = None,
+) -> DataFrame:
+    """Run one incremental refresh and return its outcomes (one row per work-list slice).
+
+    ``only`` restricts the work list to the given slice keys (a batch).
+    """
+    staged = stage_refresh(spark, state, manifest, payloads, only)
+    S.replace_slices(spark, state.store, staged.touched, staged.records, staged.token)
+    write_ledger(spark, state, next_ledger_of(staged.diff, staged.outcomes, only))
+    return staged.outcomes.select(*OUTCOME_COLUMNS)
 
 
 def refresh_lookups_into(spark: SparkSession, state: RefreshState, tables: Tables) -> DataFrame:
