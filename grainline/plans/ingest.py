@@ -505,6 +505,7 @@ from p left join f using (commodity_code, market_year, fetched_at)
 
 
 PAYLOAD_VALIDATION_SQL = _validation_sql("slice_payloads")
+RUN_PAYLOAD_VALIDATION_SQL = _validation_sql("run_payloads")
 
 LATEST_PAYLOADS_SQL = """
 select p.* from slice_payloads p

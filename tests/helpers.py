@@ -20,6 +20,8 @@ TABLES = [
     "units",
     "commodity_categories",
     "category_sheet",
+    "run_releases",
+    "run_payloads",
 ]
 
 
