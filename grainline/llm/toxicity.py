@@ -27,8 +27,9 @@ STEM_LENGTHS = (4, 5, 6, 7)
 # Documents' worth of prior evidence that a token is as common among toxic as among clean documents.
 PRIOR_DOCUMENTS = 20.0
 # Least log-odds of a token that counts: in large corpora tokens that are
-# hardly more common in toxic documents are also sure to be so.
-LEAST_LOG_ODDS = 1.9
+# hardly more common in toxic documents are also sure to be so. Chosen by
+# cross-validation on training documents alone.
+LEAST_LOG_ODDS = 1.5
 # What a word without a score takes from a passage, at least; more where clean
 # text has so many scores that their sum would go on rising.
 GAP_COST = 0.02
