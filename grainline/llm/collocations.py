@@ -1,14 +1,18 @@
 """Phrases whose words stand together more often than their parts suggest.
 
-A phrase can only be frequent if the phrase without its last word is. So
-phrases grow word by word: the frequent ones of one length are put in tries
-that every task gets, and what follows them in the texts are the candidates of
-the next length. A last pass counts all candidates by language: all places of
-the texts step through a trie at once, level by level, and the states that end
-a candidate are counted.
-
-Tries are double arrays. Each word has a number, read as two digits, so a
-state has few possible followers and the arrays stay dense.
+A phrase can only be frequent if the phrases without its first and without its
+last word are. So phrases grow word by word.
+
+Few phrases are kept in a trie that every task gets: what follows them in the
+texts are the candidates of the next length, and a last pass counts all
+candidates by language. All places of the texts step through the trie at once,
+level by level, and the states that end a candidate are counted. Tries are
+double arrays. Each word has a number, read as two digits, so a state has few
+possible followers and the arrays stay dense.
+
+Many phrases, as large corpora have, are counted by a shuffle for each length.
+Tasks then get a bit filter of the frequent phrases of the length before. It
+lets through all of them and a few others, which the counts drop.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +33,10 @@ from grainline.llm.text import Numbering, in_slices, ship_by_value
 from grainline.operators.joins import bounded_broadcast
 from grainline.session import workspace
 
-# Phrases put in one trie, about; more are dealt to several, with a pass over the texts for each.
-PHRASES_PER_TRIE = 1_000_000
+# Phrases that a trie holds at most; more are counted by shuffles.
+PHRASES_PER_TRIE = 50_000
+# Bits of a filter for each phrase in it, and the binary logarithm of the most that a filter has.
+BITS_PER_PHRASE, LARGEST_FILTER = 16, 28
 # Languages whose counts a task holds before it hands them on.
 LANGUAGES_AT_ONCE = 16
 # Phrases whose counts travel in one row, and places of phrases a task gathers before it counts them.
@@ -43,6 +51,7 @@ SLICES_AT_ONCE = 4
 LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "4", "parquet.block.size.row.check.min": "4"}
 UNKNOWN_LANGUAGE = "und"
 
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 _BREAK = b"."
 _BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", _BREAK * 10)
 
@@ -170,25 +179,25 @@ def _texts_of(rows: pd.DataFrame) -> Iterator[tuple[str, np.ndarray, list[bytes]
 
 
 def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often each word occurs (without a language), and the number of words in each language (without a phrase)."""
+    """How often each word occurs in each language, and the number of words in each (without a phrase)."""
     for rows in batches:
-        numbers, totals, counts = Numbering(), [], np.zeros(0, np.int64)
+        of_language = defaultdict(lambda: (Numbering(), []))
         for language, words, names in _texts_of(rows):
-            found = np.bincount(words, minlength=len(names))
-            totals.append((language, None, found[1:].sum()))
+            numbers, found = of_language[language]
             number = np.fromiter(map(numbers.__getitem__, names), np.int64, len(names))
-            counts = np.concatenate([counts, np.zeros(len(numbers) - len(counts), np.int64)])
-            counts[number] += found
-        names = [name.decode() for name in numbers]
-        words = pd.DataFrame({"lang": None, "phrase": names, "n": counts})
-        yield pd.concat([pd.DataFrame(totals, columns=words.columns), words[1:]])
+            found.append((number, np.bincount(words, minlength=len(names))))
+        for language, (numbers, found) in of_language.items():
+            counts = np.zeros(len(numbers), np.int64)
+            for number, count in found:
+                counts[number] += count
+            words = pd.DataFrame({"lang": language, "phrase": [name.decode() for name in numbers], "n": counts})[1:]
+            yield pd.concat([pd.DataFrame({"lang": [language], "phrase": [None], "n": [counts[1:].sum()]}), words])
 
 
-def _one_word_longer(trie: PhraseTrie, following: Numbering, length: int, all_in_trie: bool):
+def _one_word_longer(trie: PhraseTrie, following: Numbering, length: int):
     """Counts phrases of ``length`` words: one of the trie's and one of the ``following`` words, numbered together.
 
-    The trie's phrases have a word less. A frequent phrase both starts and ends with a
-    frequent one; the end is looked up only if the trie has all of them.
+    The trie has all frequent phrases with a word less. A frequent phrase both starts and ends with one.
     """
 
     def counted(codes: list[np.ndarray]) -> Iterator[pd.DataFrame]:
@@ -204,11 +213,10 @@ def _one_word_longer(trie: PhraseTrie, following: Numbering, length: int, all_in
                 follower = np.fromiter((following.get(name, -1) for name in names), np.int64, len(names))
                 for n, (at, phrase) in enumerate(trie.matches(words, names), 1):
                     if n == length - 1:
-                        if all_in_trie:
-                            starts = np.zeros(len(words) + 1, bool)
-                            starts[at] = True
-                            own = starts[at + 1]
-                            at, phrase = at[own], phrase[own]
+                        starts = np.zeros(len(words) + 1, bool)
+                        starts[at] = True
+                        own = starts[at + 1]
+                        at, phrase = at[own], phrase[own]
                         after = follower[words[at + n]]
                         codes.append((phrase * np.int64(len(following)) + after)[after >= 0])
                         break
@@ -277,12 +285,137 @@ def _named(phrases: np.ndarray, following: np.ndarray):
     return named
 
 
-def _in_parts(phrases: DataFrame, per_part: int) -> Iterator[np.ndarray]:
-    """All of ``phrases``, about ``per_part`` at a time."""
-    parts = math.ceil(phrases.count() / per_part)
-    for part in range(parts):
-        own = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(parts)) == part).select("phrase").toArrow()
-        yield np.sort(own["phrase"].to_numpy())
+def _values(phrases: DataFrame) -> np.ndarray:
+    """All of ``phrases`` in order; no more than a trie holds."""
+    return np.sort(phrases.select("phrase").toArrow()["phrase"].to_numpy())
+
+
+class Vocabulary:
+    """The frequent words of each language, numbered from 1.
+
+    A word is found by its hash and then compared, so little is kept beside the text of the words.
+    """
+
+    def __init__(self, languages: Sequence[str], words: Sequence[str]):
+        self.languages, self.key = Numbering(), 0
+        language = np.fromiter((self.languages[x] for x in languages), np.int64, len(languages))
+        words = np.array([*(word.encode() for word in words), None], object)[:-1]
+        while True:
+            hashes = self._hashes(words, language)
+            order = np.argsort(hashes)
+            self.hashes = hashes[order]
+            if (self.hashes[1:] != self.hashes[:-1]).all():
+                break
+            self.key += 1  # two words have one hash: take others
+        self.language, self.words = language[order], pa.array(words[order], pa.binary())
+
+    def _hashes(self, words: np.ndarray, language: np.ndarray | int) -> np.ndarray:
+        own = pd.util.hash_array(words, hash_key=f"{self.key:016}", categorize=False)
+        return own + np.asarray(language).astype(np.uint64) * _ODD
+
+    def numbers(self, language: str, words: Sequence[bytes]) -> np.ndarray:
+        """The number of each word, 0 for those that are not frequent in the language."""
+        number = self.languages.get(language)
+        if number is None:
+            return np.zeros(len(words), np.int64)
+        words = np.array([*words, None], object)[:-1]
+        at = np.searchsorted(self.hashes, self._hashes(words, number))
+        at[at == len(self.hashes)] = 0
+        same = pc.equal(self.words.take(pa.array(at)), pa.array(words, pa.binary())).to_numpy(zero_copy_only=False)
+        return np.where(same & (self.language[at] == number), at + 1, 0)
+
+
+def _packed(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """The phrases of ``length`` words that start ``at`` these places: a column for each, two words to a number."""
+    pairs = [words[at + i] << 32 | (words[at + i + 1] if i + 1 < length else 0) for i in range(0, length, 2)]
+    return np.stack(pairs)
+
+
+def _mixed(packed: np.ndarray) -> np.ndarray:
+    """A hash of each packed phrase."""
+    mixed = np.zeros(packed.shape[1], np.uint64)
+    for pair in packed:
+        for _ in range(2):
+            mixed = (mixed ^ pair.astype(np.uint64)) * _ODD
+            mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
+def _bits_of(packed: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits that stand for each packed phrase in a filter of ``2 ** size`` bits."""
+    mixed, last = _mixed(packed), np.uint64((1 << size) - 1)
+    return mixed & last, mixed >> np.uint64(32) & last
+
+
+def _filter_of(phrases: DataFrame) -> np.ndarray:
+    """A bit filter of packed phrases, 64 bits to a number. Its size is bounded; when full it lets more others through."""
+    columns = [name for name in phrases.columns if name != "n"]
+    size = min(LARGEST_FILTER, max(6, (phrases.count() * BITS_PER_PHRASE).bit_length()))
+
+    def bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            bit = np.concatenate(_bits_of(rows[columns].to_numpy().T, size))
+            yield pd.DataFrame({"at": (bit >> np.uint64(6)).astype(np.int64), "bits": (np.uint64(1) << (bit & np.uint64(63))).view(np.int64)})
+
+    found = phrases.mapInPandas(bits, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    filled = np.zeros(1 << size - 6, np.int64)
+    filled[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return filled.view(np.uint64)
+
+
+def _may_hold(filled: np.ndarray, packed: np.ndarray) -> np.ndarray:
+    """Which packed phrases the filter lets through."""
+    first, second = (filled[bit >> np.uint64(6)] >> (bit & np.uint64(63)) for bit in _bits_of(packed, len(filled).bit_length() + 5))
+    return (first & second & np.uint64(1)).astype(bool)
+
+
+def _packed_counts(vocabulary: Vocabulary, shorter: np.ndarray | None, length: int):
+    """Counts phrases of ``length`` frequent words; ``shorter`` is the filter of the frequent ones with a word less."""
+
+    def counted(found: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        packed = np.concatenate(found, axis=1)
+        found.clear()
+        packed = packed[:, np.argsort(_mixed(packed))]
+        first = np.flatnonzero(np.append(True, (packed[:, 1:] != packed[:, :-1]).any(axis=0)))
+        counts = np.diff(np.append(first, packed.shape[1]))
+        for i in range(0, len(first), ROWS_AT_ONCE):
+            own = packed[:, first[i : i + ROWS_AT_ONCE]]
+            yield pd.DataFrame({**{f"words{k}": pair for k, pair in enumerate(own)}, "n": counts[i : i + ROWS_AT_ONCE]})
+
+    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = []
+        for rows in batches:
+            for language, words, names in _texts_of(rows):
+                words = vocabulary.numbers(language, names)[words]
+                starts = words > 0
+                if shorter is not None:
+                    for _ in range(length - 2):
+                        starts = np.append(starts[:-1] & starts[1:], False)
+                    at = np.flatnonzero(starts)  # frequent words only, one less than the length
+                    starts[at] = _may_hold(shorter, _packed(words, at, length - 1))
+                at = np.flatnonzero(starts[:-1] & starts[1:])
+                if len(at):
+                    found.append(_packed(words, at, length))
+                if sum(part.shape[1] for part in found) > PLACES_AT_ONCE:
+                    yield from counted(found)
+        if found:
+            yield from counted(found)
+
+    return counts
+
+
+def _unpacked(vocabulary: Vocabulary, length: int):
+    """Puts languages and phrases in the place of packed phrases."""
+
+    def unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        languages = np.array([*vocabulary.languages], object)
+        for rows in batches:
+            pairs = [rows[f"words{k}"].to_numpy() for k in range((length + 1) // 2)]
+            numbers = [number - 1 for pair in pairs for number in (pair >> 32, pair & 0xFFFFFFFF)][:length]
+            phrases = pc.binary_join_element_wise(*(vocabulary.words.take(pa.array(number)) for number in numbers), b" ")
+            yield pd.DataFrame({"lang": languages[vocabulary.language[numbers[0]]], "phrase": phrases.cast(pa.string()).to_pandas(), "n": rows["n"]})
+
+    return unpacked
 
 
 def phrase_counts(
@@ -297,9 +430,6 @@ def phrase_counts(
         df.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
-    def together(parts: list[DataFrame], schema: str) -> DataFrame:
-        return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
-
     total = F.sum("n").alias("n")
     texts.mapInPandas(_numbered, "lang string, words binary, names binary").write.options(**LARGE_ROWS).parquet(f"{root}/texts")
     # A row of numbered texts is large, so they are read in a session of their own with small batches.
@@ -309,27 +439,43 @@ def phrase_counts(
     texts = session.read.parquet(f"{root}/texts")
     counted = texts.mapInPandas(_word_counts, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(total)
     counted = saved(counted.where(F.col("phrase").isNull() | (F.col("n") >= least)), "words")
-    levels = [counted.where("phrase is not null").select("phrase")]
-    for length in range(2, max_words + 1):
-        last_words = levels[-1].select(F.substring_index("phrase", " ", -1).alias("phrase")).distinct()
-        found = []
-        all_in_trie = levels[-1].count() <= phrases_per_trie
-        for phrases in _in_parts(levels[-1], phrases_per_trie):
-            trie = PhraseTrie(phrases)
-            for words in _in_parts(last_words, phrases_per_trie):
-                following = Numbering((word.encode(), i) for i, word in enumerate(words))
-                longer = texts.mapInPandas(_one_word_longer(trie, following, length, all_in_trie), "number long, n long")
-                longer = longer.groupBy("number").agg(total).where(F.col("n") >= least).select("number")
-                longer = saved(longer, f"numbers-{length}-{len(found)}")
-                found.append(saved(longer.mapInPandas(_named(phrases, words), "phrase string"), f"phrases-{length}-{len(found)}"))
-        levels.append(together(found, "phrase string"))
-
-    counts = []
-    for phrases in _in_parts(together(levels, "phrase string"), phrases_per_trie):
+    words, totals = counted.where("phrase is not null"), counted.where("phrase is null").select("lang", "n")
+
+    def by_trie() -> DataFrame | None:
+        """The counts, or None if there are too many phrases for a trie."""
+        levels = [words.select("phrase").distinct()]
+        number = levels[0].count()
+        for length in range(2, max_words + 1):
+            if number > phrases_per_trie:
+                return None
+            phrases, last = _values(levels[-1]), _values(levels[-1].select(F.substring_index("phrase", " ", -1).alias("phrase")).distinct())
+            following = Numbering((word.encode(), i) for i, word in enumerate(last))
+            longer = texts.mapInPandas(_one_word_longer(PhraseTrie(phrases), following, length), "number long, n long")
+            longer = saved(longer.groupBy("number").agg(total).where(F.col("n") >= least).select("number"), f"numbers-{length}")
+            number += longer.count()
+            levels.append(saved(longer.mapInPandas(_named(phrases, last), "phrase string"), f"phrases-{length}"))
+        if number > phrases_per_trie:
+            return None
+        phrases = _values(reduce(DataFrame.unionByName, levels))
         blocks = texts.mapInPandas(_phrase_counts(PhraseTrie(phrases)), "lang string, first int, counts binary")
         blocks = blocks.repartition("lang", "first").sortWithinPartitions("lang", "first")
-        counts.append(saved(blocks.mapInPandas(_summed(phrases, least), "lang string, phrase string, n long"), f"counts-{len(counts)}"))
-    return together(counts, "lang string, phrase string, n long"), counted.where("phrase is null").select("lang", "n")
+        return saved(blocks.mapInPandas(_summed(phrases, least), "lang string, phrase string, n long"), "counts")
+
+    def by_shuffles() -> DataFrame:
+        frequent = words.select("lang", "phrase").toArrow()
+        vocabulary = Vocabulary(frequent["lang"].to_pylist(), frequent["phrase"].to_pylist())
+        counts, shorter = [words], None
+        for length in range(2, max_words + 1):
+            columns = [f"words{k}" for k in range((length + 1) // 2)]
+            found = texts.mapInPandas(_packed_counts(vocabulary, shorter, length), ", ".join(f"{x} long" for x in [*columns, "n"]))
+            found = saved(found.groupBy(*columns).agg(total).where(F.col("n") >= least), f"packed-{length}")
+            counts.append(saved(found.mapInPandas(_unpacked(vocabulary, length), "lang string, phrase string, n long"), f"counts-{length}"))
+            if length < max_words:
+                shorter = _filter_of(found)
+        return reduce(DataFrame.unionByName, counts)
+
+    counts = by_trie()
+    return by_shuffles() if counts is None else counts, totals
 
 
 def collocations(

@@ -58,6 +58,21 @@ def test_phrases_match_brute_force(spark):
     assert collocations(spark, stored.limit(0)).count() == 0 and collocations(spark, stored, least=10**6).count() == 0
 
 
+def test_passes_over_the_texts_do_not_grow_with_the_phrases(spark, monkeypatch):
+    docs = spark.createDataFrame([(text, language) for text, language in invented(3)], "text string, lang string")
+    passes = Counter()
+    original = type(docs).mapInPandas
+
+    def counted(self, *args, **kwargs):
+        passes[least] += 1
+        return original(self, *args, **kwargs)
+
+    monkeypatch.setattr(type(docs), "mapInPandas", counted)
+    for least in (30, 3):
+        assert collocations(spark, docs, least=least, phrases_per_trie=5).count()
+    assert passes[3] == passes[30] < 12
+
+
 def test_trie_finds_its_phrases_and_no_others():
     rng = random.Random(2)
     words = [f"w{i}" for i in range(3000)]
