@@ -10,6 +10,8 @@ weeks of one year, or the destinations of one category and year).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -324,11 +326,14 @@ def accumulated_running_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_destinations(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct destinations per slice (1% standard error)."""
+    """HyperLogLog estimate of distinct destinations per slice (1% standard error).
+
+    A sketch takes memory only for the destinations it has met, so many slices
+    fit in a task, and a task with more of them sorts its rows by slice.
+    """
     store = Tables(spark, folder)["export_weeks"].where(F.col("commodity_code").isNotNull())
-    return store.groupBy(*SLICE_KEY).agg(
-        F.approx_count_distinct("country_code", rsd).cast("double").alias("destinations")
-    )
+    sketch = F.hll_sketch_agg("country_code", math.ceil(2 * math.log2(1.04 / rsd)))
+    return store.groupBy(*SLICE_KEY).agg(F.hll_sketch_estimate(sketch).cast("double").alias("destinations"))
 
 
 def approx_weekly_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
