@@ -201,22 +201,22 @@ def revised_records(spark: SparkSession, folder: str) -> DataFrame:
         & F.col("week_ending_date").isNotNull()
         & F.col("data_release_date").isNotNull()
     )
+    # Nearly every record is a group of its own. The greatest struct is found in sorted
+    # rows, which spill to disk, where a plain maximum keeps all groups of a task in memory.
     per_release = store.groupBy(*RECORD_KEY, "data_release_date").agg(
-        F.max("weekly_exports").alias("w")
+        F.max(F.struct("weekly_exports"))["weekly_exports"].alias("w")
     )
     out = per_release.groupBy(*RECORD_KEY).agg(
         F.count(F.lit(1)).alias("versions"),
-        F.min("data_release_date").alias("first_release"),
-        F.max("data_release_date").alias("latest_release"),
-        F.max_by("w", "data_release_date").alias("_last"),
-        F.min_by("w", "data_release_date").alias("_first"),
+        F.min(F.struct("data_release_date", "w")).alias("_first"),
+        F.max(F.struct("data_release_date", "w")).alias("_last"),
     )
     return out.where(F.col("versions") >= 2).select(
         *RECORD_KEY,
         "versions",
-        "first_release",
-        "latest_release",
-        (F.col("_last") - F.col("_first")).alias("weekly_exports_change"),
+        F.col("_first.data_release_date").alias("first_release"),
+        F.col("_last.data_release_date").alias("latest_release"),
+        (F.col("_last.w") - F.col("_first.w")).alias("weekly_exports_change"),
     )
 
 
