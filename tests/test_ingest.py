@@ -87,6 +87,23 @@ def test_batched_backfill_equals_one_refresh(spark, batch_size):
     assert_same_bag(spark_rows(ingest.S.read_store(spark, state.store)), B.refreshed_store(folder), "store")
 
 
+def test_backfill_stages_payloads_once_for_many_batches(spark, monkeypatch):
+    folder = data_folder("sf0.001")
+    tables = ingest.Tables(spark, folder)
+    state = ingest.RefreshState(ingest.workspace(spark, "test-backfill-stages"))
+    ingest.seed_state(spark, state, tables["export_weeks"], tables["release_ledger"])
+    calls = {"stage_refresh": 0, "run_incremental_refresh": 0}
+    for name in calls:
+        def counted(*args, name=name, original=getattr(ingest, name), **kwargs):
+            calls[name] += 1
+            return original(*args, **kwargs)
+
+        monkeypatch.setattr(ingest, name, counted)
+    ledger = ingest.run_batched_backfill(spark, state, tables["release_dates"], tables["slice_payloads"], 1)
+    assert calls["stage_refresh"] == 1 < calls["run_incremental_refresh"]
+    assert_same_bag(spark_rows(ledger), B.next_ledger(folder), "ledger")
+
+
 def test_first_run_without_ledger_fetches_every_released_slice(spark):
     folder = data_folder("sf0.001")
     tables = ingest.Tables(spark, folder)
