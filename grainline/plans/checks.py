@@ -26,7 +26,8 @@ ALL_STORE_COLUMNS = [f.name for f in EXPORT_WEEKS.fields]
 
 def not_null_check_of(store: DataFrame, column: str = "commodity_code") -> DataFrame:
     """Warn-only test: rows with a null ``column``; status ``warn`` or ``pass``."""
-    failures = store.agg(F.count_if(F.col(column).isNull()).alias("failures"))
+    # As a filter, the test lets Spark pass over files and partitions without a null.
+    failures = store.where(F.col(column).isNull()).agg(F.count(F.lit(1)).alias("failures"))
     return failures.select(
         F.lit(column).alias("column_name"),
         F.col("failures").cast("bigint").alias("failures"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from grainline.operators import payloads
 from grainline.schemas import SCHEMAS
@@ -25,3 +26,22 @@ def test_numbers(spark):
     for i, (number, expected) in enumerate(NUMBERS.items()):
         if expected is not None:
             assert payloads.records_of(classified.where(f"commodity_code = {i}")).first().weekly_exports == expected, number
+
+
+def test_whole_and_other_numbers_load_alike(spark):
+    at = dt.datetime(2027, 1, 1)
+    # Payloads made up for the test: whole numbers only, and the same ones beside a fraction.
+    records = '{"weeklyExports":7,"weekEndingDate":"2026-12-31T00:00:00"},{"weeklyExports":null,"unitId":9007199254740993},{}'
+    rows = [(1, 2026, at, f"[{records}]"), (2, 2026, at, f'[{records},{{"unitId":1.9}}]')]
+    loaded = payloads.records_of(payloads.classify(spark.createDataFrame(rows, SCHEMAS["slice_payloads"])))
+    values = [(r.weekly_exports, r.unit_id, r.week_ending_date) for r in loaded.collect()]
+    expected = [(7, None, dt.datetime(2026, 12, 31)), (None, 2**53 + 1, None), (None, None, None)]
+    assert values == [*expected, *expected, (None, 1, None)]
+
+
+def test_code_for_records_is_short_enough_to_be_compiled(spark, capsys):
+    """The Java virtual machine only ever interprets methods of more than 8,000 bytes, which is many times slower."""
+    rows = [(1, 2026, dt.datetime(2027, 1, 1), '[{"weeklyExports":7}]')]
+    payloads.records_of(spark.createDataFrame(rows, SCHEMAS["slice_payloads"])).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
